@@ -57,30 +57,41 @@ def event_tags(
         keyed = with_area(keyed, areas)
 
     builders = tag_rules.single_tag_families(compat)
-    singles = [builders[f]() for f in families if f in builders]
-    arrays = []
+    other = F.array(*[builders[f]() for f in families if f in builders])
     for col in (extra or {}).values():
-        arrays.append(col)
-    other = F.array(*singles) if singles else F.array().cast("array<string>")
-    for arr in arrays:
-        as_array = arr if _is_array(keyed, arr) else F.array(arr)
-        other = F.concat(other, as_array)
-    other = F.array_distinct(F.filter(other, lambda t: t.isNotNull()))
-
-    pairs = F.transform(other, lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("word")))
+        other = F.concat(other, col if _is_array(keyed, col) else F.array(col))
+    # Distinct non-NULL tags of the single-tag families, without a lambda. The
+    # arrays are computed in their own projection: a generator's input gets no
+    # common-subexpression elimination, so referencing them inside explode()
+    # would evaluate them once per reference.
+    staged = keyed.select(
+        "user_key",
+        *(["keywords"] if "keyword" in families else []),
+        F.array_except(other, F.array(F.lit(None).cast("string"))).alias("other"),
+    )
+    pairs = _flagged(F.col("other"), False)
     if "keyword" in families:
-        words = F.transform(keyword_words(), keyword_tag)
-        new_words = F.array_except(words, other)
-        pairs = F.concat(
-            pairs,
-            F.transform(new_words, lambda t: F.struct(t.alias("tag"), F.substring(t, 2, 1 << 30).alias("word"))),
+        # Keyword tags that no other family of the same event produced.
+        staged = staged.withColumn(
+            "keyword_tags", F.array_except(F.transform(keyword_words(), keyword_tag), F.col("other"))
         )
-    exploded = keyed.select("user_key", F.explode(pairs).alias("p")).select("user_key", "p.tag", "p.word")
+        pairs = F.concat(pairs, _flagged(F.col("keyword_tags"), True))
+    exploded = staged.select("user_key", F.explode(pairs).alias("p")).select(
+        "user_key",
+        F.col("p.tag").alias("tag"),
+        F.when(F.col("p.keyword"), F.substring(F.col("p.tag"), 2, 1 << 30)).alias("word"),
+    )
     if "keyword" in families and stopwords is not None:
         exploded = exploded.join(stopwords.select("word"), "word", "left_anti")
     return exploded.select("user_key", "tag")
 
 
+def _flagged(tags: Column, keyword: bool) -> Column:
+    """``array<struct<tag, keyword>>`` pairing every tag with whether it is a keyword tag."""
+    zipped = F.arrays_zip(tags, F.array_repeat(F.lit(keyword), F.size(tags)))
+    return zipped.cast("array<struct<tag:string,keyword:boolean>>")
+
+
 def _is_array(df: DataFrame, col: Column) -> bool:
     return df.select(col.alias("probe")).schema["probe"].dataType.typeName() == "array"
 
