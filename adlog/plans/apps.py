@@ -26,6 +26,7 @@ def publish_app_dictionary_job(
 
 
 def publish_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary after upserting the update lines, written as a new snapshot."""
     return publish_app_dictionary_job(
         spark,
         tables.table_path(data_dir, tables.APP_LINES),
@@ -57,6 +58,7 @@ def app_request_funnel_job(
 
 
 def app_request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request counts per app name from raw log lines, missing names filled from the dictionary."""
     return app_request_funnel_job(
         spark, tables.table_path(data_dir, tables.LOG_LINES), tables.table_path(data_dir, tables.APP_LINES)
     )
@@ -85,6 +87,7 @@ def app_request_funnel_stored_job(
 
 
 def app_request_funnel_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request counts per app name, missing names taken from the published dictionary snapshot."""
     snapshot = fresh_folder(spark, "app-dictionary")
     publish_app_dictionary_job(
         spark,
@@ -103,6 +106,7 @@ def app_funnel_job(spark: SparkSession, log_path: str, dictionary_path: str) ->
 
 
 def app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full ad funnel per app name, missing names filled from the dictionary."""
     return app_funnel_job(
         spark, tables.table_path(data_dir, tables.LOG), tables.table_path(data_dir, tables.APP_LINES)
     )

@@ -27,18 +27,22 @@ def device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user, a user being the first device id of an event."""
     return ident.user_event_counts(tables.log(spark, data_dir))
 
 
 def user_event_counts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user with the original ``IMS:`` prefix for hashed Android ids."""
     return ident.user_event_counts(tables.log(spark, data_dir), compat=True)
 
 
 def anonymous_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user, events without any device id kept under a stable row-derived key."""
     return ident.anonymous_user_counts(tables.log(spark, data_dir))
 
 
 def linked_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device id with the person (connected group of co-occurring ids) it belongs to."""
     return link_devices(tables.log(spark, data_dir))
 
 
@@ -46,14 +50,17 @@ def linked_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def areas_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business area per coordinate pair, parsed from the saved geocoder responses."""
     return tables.areas(spark, data_dir)
 
 
 def area_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's coordinate pairs with their event counts and business area."""
     return geo.area_enrichment(tables.log(spark, data_dir), tables.areas(spark, data_dir))
 
 
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate pairs of the log never sent to the geocoder, to request next."""
     return geo.unresolved_locations(tables.log(spark, data_dir), tables.responses(spark, data_dir))
 
 
@@ -76,18 +83,22 @@ def user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_tags_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User tag profiles with the original prefix choices kept."""
     return tags.user_tags(_tags(spark, data_dir, compat=True))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with a map from tag to weight."""
     return tags.nest_profiles(user_tags(spark, data_dir))
 
 
 def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and events per tag."""
     return tags.tag_reach(user_tags(spark, data_dir))
 
 
 def tag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users, and exact events, per tag."""
     return tags.tag_reach(user_tags(spark, data_dir), approx=True)
 
 
@@ -154,6 +165,7 @@ def tag_report_job(
 
 
 def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full profile job: tags every identifiable event and writes one text line per user."""
     return tag_report_job(
         spark,
         tables.table_path(data_dir, tables.LOG),

@@ -81,6 +81,7 @@ def province_files_job(
 
 
 def region_counts_province_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region counts from raw lines, written as one text output per province."""
     out = province_files_job(
         spark, tables.table_path(data_dir, tables.LOG_LINES), fresh_folder(spark, "province-files")
     )
@@ -88,6 +89,7 @@ def region_counts_province_files(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def region_counts_province_files_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the per-province text report, each province's lines in ascending count order."""
     out = province_files_job(
         spark,
         tables.table_path(data_dir, tables.LOG_LINES),

@@ -72,26 +72,32 @@ def funnel_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad funnel per mobile carrier name."""
     return fn.funnel(tables.log(spark, data_dir), ["ispname"])
 
 
 def funnel_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad funnel per network type name."""
     return fn.funnel(tables.log(spark, data_dir), ["networkmannername"])
 
 
 def funnel_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad funnel per client operating-system code."""
     return fn.funnel(tables.log(spark, data_dir), ["client"])
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad funnel per ad platform provider id."""
     return fn.funnel(tables.log(spark, data_dir), ["adplatformproviderid"])
 
 
 def region_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users per (province, city)."""
     return regions.region_user_counts(tables.log(spark, data_dir))
 
 
 def region_user_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per (province, city), for large logs."""
     return regions.region_user_counts(tables.log(spark, data_dir), approx=True)
 
 
@@ -120,6 +126,7 @@ def region_counts_json_job(spark: SparkSession, log_path: str, out_path: str) ->
 
 
 def region_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region counts written as JSON lines partitioned by province and city, read back."""
     return region_counts_json_job(
         spark, tables.table_path(data_dir, tables.LOG), fresh_folder(spark, "region-counts-json")
     )
@@ -154,6 +161,7 @@ def region_counts_jdbc_job(
 
 
 def region_counts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region counts, also written to the database table named in the session settings."""
     url, table, props = jdbc_target(spark)
     return region_counts_jdbc_job(spark, tables.table_path(data_dir, tables.LOG), url, table, props)
 
@@ -173,5 +181,6 @@ def region_funnel_sql_rules_job(
 
 
 def region_funnel_sql_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region funnel under the SQL rules (spend equals cost), also written to a database table if one is set."""
     url, table, props = jdbc_target(spark)
     return region_funnel_sql_rules_job(spark, tables.table_path(data_dir, tables.LOG), url, table, props)
