@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.functions.identity import device_ids
-from adlog.sources.workspace import checkpoint_root
+from adlog.sources.workspace import checkpoint
 
 MAX_ROUNDS = 64
 
@@ -80,10 +80,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)``: each node with the smallest node of its component."""
-    checkpoint_root(nodes.sparkSession)
-    current = edges.checkpoint()
+    current = checkpoint(edges)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = checkpoint(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

@@ -15,7 +15,7 @@ from adlog.sources.dictionary import read_apps
 from adlog.sources.log import read_log
 from adlog.sources.side import read_geo_responses, read_stopwords
 from adlog.sources.sinks import write_text
-from adlog.sources.workspace import checkpoint_root, fresh_folder
+from adlog.sources.workspace import checkpoint, fresh_folder
 
 # Identity ------------------------------------------------------------------
 
@@ -152,14 +152,13 @@ def tag_report_job(
     ``long`` or ``longitude``. The profile lines are checkpointed once and both
     written and returned from there.
     """
-    checkpoint_root(spark)
     event = tags.event_tags(
         read_log(spark, log_path),
         apps=read_apps(spark, dictionary_path),
         stopwords=read_stopwords(spark, stopwords_path),
         areas=geo.areas_from_responses(read_geo_responses(spark, responses_path)),
     )
-    lines = tags.profile_lines(tags.user_tags(event)).checkpoint()
+    lines = checkpoint(tags.profile_lines(tags.user_tags(event)))
     write_text(lines, out_path, "line", mode="errorifexists")
     return lines
 

@@ -13,7 +13,7 @@ from adlog.operators import regions
 from adlog.plans import tables
 from adlog.sources.log import ingest, lines_to_log, read_lines, short_lines
 from adlog.sources.sinks import write_text_by
-from adlog.sources.workspace import checkpoint_root, fresh_folder
+from adlog.sources.workspace import checkpoint, fresh_folder
 
 log_ = logging.getLogger(__name__)
 
@@ -69,11 +69,10 @@ def province_files_job(
     ``sorted_by_count`` each province's lines are in ascending count order
     (ties by city) and ``pos`` gives each line's position.
     """
-    checkpoint_root(spark)
     counts = regions.with_region_lines(regions.region_counts(lines_to_log(spark, lines_path)))
     if sorted_by_count:
         counts = regions.with_positions(counts)
-    counts = counts.checkpoint()
+    counts = checkpoint(counts)
     write_text_by(counts, out_path, "province", "line", ["n", "city"] if sorted_by_count else None)
     n = regions.province_count(counts).first()["n_provinces"]
     log_.info("region counts written for %d provinces", n)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUBFOLDER = "adlog-work"
@@ -33,3 +34,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut, computed once.
+
+    A reliable checkpoint runs one job to count the rows and a second one to
+    write them; without a cache the second job recomputes the whole plan. The
+    rows are therefore kept (memory, spilling to disk) for the length of the two
+    jobs and released once the checkpoint files exist. A lost executor only
+    loses cached blocks, which Spark recomputes from the still-intact lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
