@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.functions import identity as ids
 from adlog.functions.tag_rules import custom_device_model_tag
 from adlog.operators import geo
+from adlog.operators.geocode import request_responses
 from adlog.operators import identity as ident
 from adlog.operators import tags
 from adlog.operators.linking import linked_devices as link_devices
@@ -64,6 +65,22 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.unresolved_locations(tables.log(spark, data_dir), tables.responses(spark, data_dir))
 
 
+def geocode_locations_job(
+    spark: SparkSession, log_path: str, responses_path: str, fetch, slices: int = 8
+) -> DataFrame:
+    """Asks ``fetch`` for every coordinate pair of the log not yet in the response table.
+
+    Answers are appended to the Parquet table at ``responses_path``; failed
+    requests are left out of it, so the next run asks for them again. Returns
+    every request made, ``(lat, long, body, error)``. The requests are
+    checkpointed before the append, so a retried write never asks twice.
+    """
+    todo = geo.unresolved_locations(read_log(spark, log_path), read_geo_responses(spark, responses_path))
+    asked = checkpoint(request_responses(todo, fetch, slices))
+    asked.where("error IS NULL").select("lat", "long", "body").write.mode("append").parquet(responses_path)
+    return asked
+
+
 # Tags ------------------------------------------------------------------------
 
 
