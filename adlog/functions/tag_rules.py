@@ -117,18 +117,20 @@ def area_tag() -> Column:
     return F.when(non_empty(AREA), F.col(AREA))
 
 
-def keyword_words() -> Column:
-    """Distinct keyword pieces of 3 to 8 UTF-16 units; no trimming, empty pieces kept."""
-    pieces = F.split(text("keywords"), KEYWORD_SEPARATOR, -1)
-    kept = F.filter(
-        pieces,
-        lambda w: utf16_length(w).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH),
-    )
-    return F.array_distinct(kept)
+def keyword_piece_tags() -> Column:
+    """Every ``|``-separated piece of ``keywords`` as a ``K`` tag, in order, untrimmed.
+
+    The prefix is put in front of all pieces at once by rewriting each
+    separator, so no per-element function runs. Repeats, empty pieces and
+    pieces of any length are still in; see :func:`keyword_length_ok`.
+    """
+    prefixed = F.concat(F.lit("K"), F.replace(text("keywords"), F.lit("|"), F.lit("|K")))
+    return F.split(prefixed, KEYWORD_SEPARATOR, -1)
 
 
-def keyword_tag(word: Column) -> Column:
-    return F.concat(F.lit("K"), word)
+def keyword_length_ok(word: Column) -> Column:
+    """True for a keyword piece of 3 to 8 UTF-16 units."""
+    return utf16_length(word).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
 
 
 def custom_device_model_tag() -> Column:

@@ -7,12 +7,14 @@ once. The plan reads the log once:
 1. keep identifiable events and compute the user key;
 2. join the app dictionary (for nameless apps) and the business areas, both
    side tables far smaller than the log;
-3. build one array per event of ``(tag, word)`` pairs, where ``word`` is set
-   only for keyword tags, after dropping keyword tags that another family of
-   the same event already produced;
-4. explode it, drop keyword tags whose word is a stop word with an anti join,
-   and count per ``(user_key, tag)``; Spark pre-aggregates that count per task,
-   so a heavy user or a hot tag never travels as raw rows.
+3. build one array per event holding the distinct tags of the single-tag
+   families followed by the keyword tags that none of them produced, with
+   built-in array functions only (no per-element lambdas);
+4. explode it with positions (a position past the other families' tags marks
+   a keyword tag), keep keyword tags of 3 to 8 UTF-16 units, drop those whose
+   word is a stop word with an anti join, and count per ``(user_key, tag)``;
+   Spark pre-aggregates that count per task, so a heavy user or a hot tag never
+   travels as raw rows.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlog.functions import tag_rules
-from adlog.functions.tag_rules import DICTIONARY_NAME, FAMILIES, keyword_tag, keyword_words
+from adlog.functions.tag_rules import DICTIONARY_NAME, FAMILIES, keyword_length_ok, keyword_piece_tags
 from adlog.operators.geo import with_area
 from adlog.operators.identity import with_user_key
 from adlog.operators.regions import APPROX_RSD
@@ -60,38 +62,34 @@ def event_tags(
     other = F.array(*[builders[f]() for f in families if f in builders])
     for col in (extra or {}).values():
         other = F.concat(other, col if _is_array(keyed, col) else F.array(col))
-    # Distinct non-NULL tags of the single-tag families, without a lambda. The
-    # arrays are computed in their own projection: a generator's input gets no
-    # common-subexpression elimination, so referencing them inside explode()
-    # would evaluate them once per reference.
+    # One array per event: first the distinct non-NULL tags of the single-tag
+    # families, then every keyword piece as a ``K`` tag. array_distinct
+    # keeps first occurrences in order, so a keyword tag that another family
+    # already produced is dropped as a keyword and a tag's position tells
+    # whether it is a keyword tag. The arrays are built in their own projection:
+    # a generator's input gets no common-subexpression elimination.
+    distinct_other = F.array_except(other, F.array(F.lit(None).cast("string")))
     staged = keyed.select(
         "user_key",
         *(["keywords"] if "keyword" in families else []),
-        F.array_except(other, F.array(F.lit(None).cast("string"))).alias("other"),
+        distinct_other.alias("other"),
     )
-    pairs = _flagged(F.col("other"), False)
     if "keyword" in families:
-        # Keyword tags that no other family of the same event produced.
-        staged = staged.withColumn(
-            "keyword_tags", F.array_except(F.transform(keyword_words(), keyword_tag), F.col("other"))
-        )
-        pairs = F.concat(pairs, _flagged(F.col("keyword_tags"), True))
-    exploded = staged.select("user_key", F.explode(pairs).alias("p")).select(
-        "user_key",
-        F.col("p.tag").alias("tag"),
-        F.when(F.col("p.keyword"), F.substring(F.col("p.tag"), 2, 1 << 30)).alias("word"),
+        every = F.array_distinct(F.concat(F.col("other"), keyword_piece_tags()))
+    else:
+        every = F.col("other")
+    staged = staged.select("user_key", F.size("other").alias("n_other"), every.alias("tags"))
+    exploded = staged.select("user_key", "n_other", F.posexplode("tags").alias("pos", "tag"))
+    is_keyword = F.col("pos") >= F.col("n_other")
+    word = F.substring(F.col("tag"), 2, 1 << 30)
+    exploded = exploded.where(~is_keyword | keyword_length_ok(word)).select(
+        "user_key", "tag", F.when(is_keyword, word).alias("word")
     )
     if "keyword" in families and stopwords is not None:
         exploded = exploded.join(stopwords.select("word"), "word", "left_anti")
     return exploded.select("user_key", "tag")
 
 
-def _flagged(tags: Column, keyword: bool) -> Column:
-    """``array<struct<tag, keyword>>`` pairing every tag with whether it is a keyword tag."""
-    zipped = F.arrays_zip(tags, F.array_repeat(F.lit(keyword), F.size(tags)))
-    return zipped.cast("array<struct<tag:string,keyword:boolean>>")
-
-
 def _is_array(df: DataFrame, col: Column) -> bool:
     return df.select(col.alias("probe")).schema["probe"].dataType.typeName() == "array"
 
