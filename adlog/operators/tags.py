@@ -26,7 +26,6 @@ from adlog.functions import tag_rules
 from adlog.functions.tag_rules import DICTIONARY_NAME, FAMILIES, keyword_length_ok, keyword_piece_tags
 from adlog.operators.geo import with_area
 from adlog.operators.identity import with_user_key
-from adlog.operators.regions import APPROX_RSD
 
 
 def event_tags(
@@ -123,17 +122,29 @@ def profile_lines(weights: DataFrame) -> DataFrame:
     )
 
 
-def tag_reach(weights: DataFrame, approx: bool = False) -> DataFrame:
-    """``(tag, users, events)`` per tag; ``approx`` gives ``(tag, users)`` from HyperLogLog++ sketches."""
-    if approx:
-        return weights.groupBy("tag").agg(
-            F.approx_count_distinct("user_key", APPROX_RSD).cast("bigint").alias("users")
-        )
+def tag_reach(weights: DataFrame) -> DataFrame:
+    """``(tag, users, events)`` per tag from :func:`user_tags` rows."""
     return weights.groupBy("tag").agg(
         F.count(F.lit(1)).alias("users"), F.sum("weight").cast("bigint").alias("events")
     )
 
 
+def approx_tag_reach(tags: DataFrame) -> DataFrame:
+    """``(tag, users)`` per tag straight from :func:`event_tags` rows, users estimated.
+
+    Users are counted as distinct 64-bit hashes of the user key, so the
+    shuffle carries ``(tag, long)`` pairs instead of user-key strings and no
+    weights are built. Two different users share a hash with probability
+    about ``n^2 / 2^65`` over all ``n`` users, so the count is exact but for
+    rare collisions, each of which lowers one tag's count by one. A
+    per-tag HyperLogLog sketch would be smaller only for a handful of tags:
+    with keyword tags in the millions, every task would carry one
+    fixed-size sketch per tag it saw.
+    """
+    hashed = tags.select("tag", F.xxhash64("user_key").alias("user_hash"))
+    return hashed.groupBy("tag").agg(F.count_distinct("user_hash").cast("bigint").alias("users"))
+
+
 def linked_user_tags(weights: DataFrame, links: DataFrame) -> DataFrame:
     """``(person_key, tag, weight)``: user weights re-attributed to linked persons and added up.
 

@@ -115,8 +115,8 @@ def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct users, and exact events, per tag."""
-    return tags.tag_reach(user_tags(spark, data_dir), approx=True)
+    """Estimated distinct users per tag, from hashed user keys."""
+    return tags.approx_tag_reach(_tags(spark, data_dir))
 
 
 def linked_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
