@@ -63,3 +63,37 @@ def test_long_chain_and_hub(spark):
     assert got["MAC:C040"] == ("IM:C000", 81)
     assert got["IM:C040"] == ("IM:C000", 81)
     assert got["IM:H7"] == ("ID:00000000-0000-0000-0000-000000000000", 31)
+
+
+def test_linked_user_tags_matches_brute_force(spark):
+    from adlog.operators.tags import event_tags, linked_user_tags, user_tags
+
+    rng = random.Random(11)
+    rows, _ = _rows_from(rng, 120, 60)
+    for row in rows:
+        row["client"] = rng.choice([1, 2, 5])
+        row["provincename"] = rng.choice(["", "P1", "P2"])
+    log = log_df(spark, rows)
+    got = {
+        (r.person_key, r.tag): r.weight
+        for r in linked_user_tags(
+            user_tags(event_tags(log, families=["os", "province"])), linked_devices(log)
+        ).collect()
+    }
+
+    prefixes = {"imei": "IM:", "idfa": "ID:", "mac": "MAC:", "androidid": "AD:", "openudid": "OP:"}
+    order = ["imei", "idfa", "mac", "androidid", "openudid"]
+    ids_of = [[prefixes[c] + row[c].upper() for c in order if row[c]] for row in rows]
+    person = _brute_force([ids for ids in ids_of if ids])
+    os_tags = {1: "D00010001", 2: "D00010002"}
+    want: dict[tuple[str, str], int] = {}
+    for row, ids in zip(rows, ids_of):
+        if not ids:
+            continue
+        tags = {os_tags.get(row["client"], "D00010004")}
+        if row["provincename"]:
+            tags.add("ZP" + row["provincename"])
+        for tag in tags:
+            key = (person[ids[0]], tag)
+            want[key] = want.get(key, 0) + 1
+    assert got == want
