@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlog.operators import apps as ops
 from adlog.plans import tables
 from adlog.sources.dictionary import publish_apps, read_apps, read_snapshot
-from adlog.sources.log import lines_to_log
+from adlog.sources.log import lines_to_log, read_log
 from adlog.sources.workspace import fresh_folder
 
 REQUEST_COLUMNS = ["appname", "raw_requests", "valid_requests", "ad_requests"]
@@ -100,8 +100,6 @@ def app_request_funnel_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_funnel_job(spark: SparkSession, log_path: str, dictionary_path: str) -> DataFrame:
     """Full funnel per app name, missing names filled from the dictionary file."""
-    from adlog.sources.log import read_log
-
     return ops.app_funnel(read_log(spark, log_path), read_apps(spark, dictionary_path))
 
 
