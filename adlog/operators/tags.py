@@ -82,10 +82,21 @@ def event_tags(
     is_keyword = F.col("pos") >= F.col("n_other")
     word = F.substring(F.col("tag"), 2, 1 << 30)
     exploded = exploded.where(~is_keyword | keyword_length_ok(word)).select(
-        "user_key", "tag", F.when(is_keyword, word).alias("word")
+        "user_key",
+        "tag",
+        is_keyword.alias("is_keyword"),
+        F.when(is_keyword, word).otherwise(F.col("tag")).alias("probe"),
     )
     if "keyword" in families and stopwords is not None:
-        exploded = exploded.join(stopwords.select("word"), "word", "left_anti")
+        # Only keyword tags are matched against the stop words. Other rows
+        # probe with their own tag (the extra condition keeps them) instead of
+        # a NULL, so that if the word list is too large to broadcast they
+        # spread over the shuffle by tag rather than all landing on the one
+        # partition NULL hashes to.
+        stop = stopwords.select(F.col("word").alias("stop_word"))
+        exploded = exploded.join(
+            stop, (F.col("probe") == F.col("stop_word")) & F.col("is_keyword"), "left_anti"
+        )
     return exploded.select("user_key", "tag")
 
 
