@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlog.functions.text import non_empty, text, utf16_length
+from adlog.functions.text import non_empty, text
 
 # Operating-system tags by client code; any other code gets OS_OTHER.
 OS_TAGS = {1: "D00010001", 2: "D00010002", 3: "D00010003"}
@@ -129,8 +129,15 @@ def keyword_piece_tags() -> Column:
 
 
 def keyword_length_ok(word: Column) -> Column:
-    """True for a keyword piece of 3 to 8 UTF-16 units."""
-    return utf16_length(word).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+    """True for a keyword piece of 3 to 8 UTF-16 units.
+
+    With ``b`` the UTF-16 byte count (twice the length), ``lo <= b/2 <= hi``
+    is ``|b - (lo + hi)| <= hi - lo``: one comparison, so the piece is encoded
+    once rather than once per bound.
+    """
+    units_bytes = F.octet_length(F.encode(word, "UTF-16BE"))
+    centre, spread = KEYWORD_MIN_LENGTH + KEYWORD_MAX_LENGTH, KEYWORD_MAX_LENGTH - KEYWORD_MIN_LENGTH
+    return F.abs(units_bytes - F.lit(centre)) <= F.lit(spread)
 
 
 def custom_device_model_tag() -> Column:

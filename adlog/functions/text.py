@@ -24,11 +24,6 @@ def non_empty(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != F.lit(""))
 
 
-def utf16_length(col: Column) -> Column:
-    """Length in UTF-16 code units: a character outside the basic plane counts 2."""
-    return F.octet_length(F.encode(col, "UTF-16BE")) / F.lit(2)
-
-
 def first_chars(col: Column, n: int) -> Column:
     """The first ``n`` characters of a string, the whole string when shorter."""
     return F.substring(col, 1, n)
