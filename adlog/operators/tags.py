@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adlog.functions import tag_rules
 from adlog.functions.tag_rules import DICTIONARY_NAME, FAMILIES, keyword_length_ok, keyword_piece_tags
+from adlog.functions.text import text
 from adlog.operators.geo import with_area
 from adlog.operators.identity import with_user_key
 
@@ -50,8 +51,9 @@ def event_tags(
     if "app" in families:
         if apps is None:
             raise ValueError("the app family needs the app dictionary")
-        dictionary = apps.select("appid", F.col("appname").alias(DICTIONARY_NAME))
-        keyed = keyed.join(dictionary, "appid", "left")
+        # A NULL app id reads as '', which a ':name' dictionary line can name.
+        dictionary = apps.select(F.col("appid").alias("dictionary_appid"), F.col("appname").alias(DICTIONARY_NAME))
+        keyed = keyed.join(dictionary, text("appid") == F.col("dictionary_appid"), "left").drop("dictionary_appid")
     if "area" in families:
         if areas is None:
             raise ValueError("the area family needs an area table")

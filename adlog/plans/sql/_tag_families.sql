@@ -9,7 +9,7 @@ fam_app AS (
          CASE WHEN coalesce(k.appname, '') <> '' THEN 'App' || k.appname
               WHEN coalesce(d.appname, '') <> '' THEN 'App' || d.appname
               ELSE 'App未知' END AS tag
-  FROM keyed k LEFT JOIN dictionary d ON k.appid = d.appid
+  FROM keyed k LEFT JOIN dictionary d ON coalesce(k.appid, '') = d.appid
 ),
 fam_channel AS (
   SELECT rid, user_key, 'CN' || adplatformproviderid AS tag FROM keyed

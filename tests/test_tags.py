@@ -103,3 +103,9 @@ def test_custom_family_leaves_others_unchanged(spark):
     more = {(r.user_key, r.tag, r.weight) for r in user_tags(event_tags(log, families=["os"], extra={"model": custom_device_model_tag()})).collect()}
     assert more - base == {("IM:U", "DVNova", 1), ("IM:V", "DVX", 1)}
     assert base <= more
+
+
+def test_null_app_id_reads_as_empty(spark):
+    # A dictionary line ':Blank' names the empty app id; a NULL id reads as ''.
+    row = blank_row(imei="x", appid=None, appname="")
+    assert _tags_of(spark, row, ["app"], apps=[("", "Blank")]) == ["AppBlank"]
