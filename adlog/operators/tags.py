@@ -52,8 +52,12 @@ def event_tags(
         if apps is None:
             raise ValueError("the app family needs the app dictionary")
         # A NULL app id reads as '', which a ':name' dictionary line can name.
-        dictionary = apps.select(F.col("appid").alias("dictionary_appid"), F.col("appname").alias(DICTIONARY_NAME))
-        keyed = keyed.join(dictionary, text("appid") == F.col("dictionary_appid"), "left").drop("dictionary_appid")
+        dictionary = apps.select(
+            F.col("appid").alias("dictionary_appid"), F.col("appname").alias(DICTIONARY_NAME)
+        )
+        keyed = keyed.join(dictionary, text("appid") == F.col("dictionary_appid"), "left").drop(
+            "dictionary_appid"
+        )
     if "area" in families:
         if areas is None:
             raise ValueError("the area family needs an area table")
