@@ -5,6 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
+from adlog.__main__ import jobs
 from adlog.plans import profiles, raw, reports
 
 
@@ -37,3 +40,19 @@ def test_tag_profile_scans_the_log_once(spark, small_dir):
 def test_raw_report_parses_only_needed_fields(spark, small_dir):
     plan = _plan(raw.region_counts_from_lines(spark, small_dir))
     assert "RLIKE" not in plan.upper() and "TRY_CAST" not in plan.upper()
+
+
+PYTHON_OR_PAIRWISE_NODES = (
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "MapInPandas",
+    "FlatMapGroupsInPandas",
+    "BroadcastNestedLoopJoin",
+    "CartesianProduct",
+)
+
+
+@pytest.mark.parametrize("name", sorted(jobs()))
+def test_job_plan_has_no_python_rows_or_pairwise_joins(spark, small_dir, name):
+    plan = jobs()[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in PYTHON_OR_PAIRWISE_NODES if node in plan]
