@@ -58,3 +58,28 @@ def test_geocode_appends_answers_and_keeps_failures_for_later(spark, scratch_dir
     again = geocode_locations_job(spark, log_path, responses_path, _fake_geocoder(), slices=3)
     assert [(r.lat, r.long) for r in again.collect()] == [("30.5", "114.3")]
     assert read_geo_responses(spark, responses_path).count() == 3
+
+
+def test_http_fetcher_quotes_the_location(monkeypatch):
+    from adlog.operators import geocode
+
+    seen = []
+
+    class Reply:
+        # A made-up service reply; nothing is sent over a network.
+        def __init__(self, url):
+            seen.append(url)
+
+        def read(self):
+            return "renderReverse&&renderReverse({})".encode("utf-8")
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    monkeypatch.setattr(geocode.urllib.request, "urlopen", lambda url, timeout: Reply(url))
+    fetch = geocode.http_fetcher("https://geo.example/reverse?location={location}&output=json")
+    assert fetch("39.9,116.4") == "renderReverse&&renderReverse({})"
+    assert seen == ["https://geo.example/reverse?location=39.9%2C116.4&output=json"]
