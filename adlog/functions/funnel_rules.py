@@ -9,6 +9,8 @@ are plain data; :func:`metric_columns` turns one into aggregate expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,21 +93,35 @@ FUNNEL_INPUT_COLUMNS = [
 ]
 
 
+_INPUT_NAME = re.compile(r"\b(" + "|".join(FUNNEL_INPUT_COLUMNS) + r")\b")
+
+
+def _nulls_as_zero(predicate: str) -> str:
+    """The predicate with each input column read as 0 when NULL, as ingest stores it.
+
+    Without this a NULL would spread: ``NOT (isbid = 1 AND adorderid <> 0)`` is
+    NULL, not true, for a NULL ``adorderid``.
+    """
+    return _INPUT_NAME.sub(lambda m: f"coalesce({m.group(1)}, 0)", predicate)
+
+
 def metric_columns(rules: str = "standard", metrics: list[str] | None = None) -> list[Column]:
     """Aggregate expressions for the chosen metrics, each aliased by its name.
 
     Counts are ``bigint``; sums add the raw prices and divide once, which keeps
-    the result independent of row order up to floating-point rounding.
+    the result independent of row order up to floating-point rounding. A NULL
+    input reads as 0.
     """
     table = RULES[rules]
     out = []
     for name in metrics or METRICS:
         predicate, price = table[name]
-        cond = F.expr(predicate)
+        cond = F.expr(_nulls_as_zero(predicate))
         if price is None:
             out.append(F.count_if(cond).cast("bigint").alias(name))
         else:
-            total = F.sum(F.when(cond, F.col(price)).otherwise(F.lit(0.0)))
+            amount = F.coalesce(F.col(price), F.lit(0.0))
+            total = F.sum(F.when(cond, amount).otherwise(F.lit(0.0)))
             out.append((F.coalesce(total, F.lit(0.0)) / F.lit(PRICE_UNIT)).alias(name))
     return out
 
