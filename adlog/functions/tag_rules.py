@@ -65,8 +65,8 @@ def _lookup(value: Column, table: dict, other: str) -> Column:
 
 
 def slot_type_tag() -> Column:
-    """``LC`` + slot type, with a 0 pad below 10: 0 → LC00, 123 → LC123, -1 → LC0-1."""
-    v = F.col("adspacetype")
+    """``LC`` + slot type, with a 0 pad below 10: 0 → LC00, 123 → LC123, -1 → LC0-1; NULL reads as 0."""
+    v = F.coalesce(F.col("adspacetype"), F.lit(0))
     s = v.cast("string")
     return F.when(v > 9, F.concat(F.lit("LC"), s)).otherwise(F.concat(F.lit("LC0"), s))
 
@@ -86,7 +86,7 @@ def app_tag(compat: bool = False) -> Column:
 
 
 def channel_tag() -> Column:
-    return F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string"))
+    return F.concat(F.lit("CN"), F.coalesce(F.col("adplatformproviderid"), F.lit(0)).cast("string"))
 
 
 def os_tag() -> Column:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from adlog.functions.tag_rules import custom_device_model_tag
 from adlog.operators.tags import event_tags, nest_profiles, profile_lines, tag_reach, user_tags
 from tests.rows import blank_row, log_df
@@ -109,3 +111,12 @@ def test_null_app_id_reads_as_empty(spark):
     # A dictionary line ':Blank' names the empty app id; a NULL id reads as ''.
     row = blank_row(imei="x", appid=None, appname="")
     assert _tags_of(spark, row, ["app"], apps=[("", "Blank")]) == ["AppBlank"]
+
+
+def test_null_numbers_read_as_zero(spark):
+    row = blank_row(imei="x")
+    df = log_df(spark, [row]).withColumn("adspacetype", F.lit(None).cast("int")).withColumn(
+        "adplatformproviderid", F.lit(None).cast("int")
+    )
+    got = sorted(r.tag for r in event_tags(df, families=["slot_type", "channel"]).collect())
+    assert got == ["CN0", "LC00"]
