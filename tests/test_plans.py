@@ -52,7 +52,23 @@ PYTHON_OR_PAIRWISE_NODES = (
 )
 
 
-@pytest.mark.parametrize("name", sorted(jobs()))
+# Jobs that write or run a stream do their work when called; their plans are
+# those of the batch jobs over the same operators, which are checked instead.
+RUN_WHEN_CALLED = {
+    "app_dictionary_stream",
+    "app_request_funnel_stored",
+    "publish_app_dictionary",
+    "region_counts_json",
+    "region_counts_province_files",
+    "region_counts_province_files_sorted",
+    "region_counts_stream",
+    "region_funnel_stream",
+    "tag_report",
+    "user_tags_stream",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(jobs()) - RUN_WHEN_CALLED))
 def test_job_plan_has_no_python_rows_or_pairwise_joins(spark, small_dir, name):
     plan = jobs()[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in PYTHON_OR_PAIRWISE_NODES if node in plan]
