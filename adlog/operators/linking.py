@@ -10,9 +10,11 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a few aggregations and joins over the edge table, the number of
 rounds grows only with the logarithm of the component size, and no step holds a
 whole component in one task. A shared id such as an all-zero advertising id
-becomes a hub with many edges; its rows are spread by adaptive skew-join
-handling rather than gathered. The edge table is checkpointed after every
-round to keep the plan short and to survive lost executors.
+becomes a hub with many edges. The minimum of a neighbourhood is combined before
+the shuffle and stored, so both sides of each join read stored tables; only then
+can Spark's adaptive skew handling split the hub's rows over several tasks. The
+edge table is stored after every round, which keeps plans short and survives lost
+executors.
 """
 
 from __future__ import annotations
@@ -21,9 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlog.functions.identity import device_ids
-from adlog.sources.workspace import checkpoint
-
-MAX_ROUNDS = 64
+from adlog.sources.workspace import WorkTables
 
 
 def id_edges(log: DataFrame, compat: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +45,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
     """Links every neighbour larger than a node to the smallest of the node's neighbourhood."""
     both = _both_ways(edges)
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = tables.store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -57,17 +57,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(
-        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
-    )
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    joined = oriented.join(smallest, "u")
-    out = joined.select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
-        joined.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    smallest = tables.store(edges.groupBy("src").agg(F.min("dst").alias("m")))
+    return (
+        edges.join(smallest, "src")
+        .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
     )
-    return out.where(F.col("src") != F.col("dst")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -78,16 +76,25 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return several.unionByName(chained).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_parents(edges: DataFrame) -> DataFrame:
+    """``(src, dst)``: each linked node but the smallest of its component, with that smallest node.
+
+    ``edges`` holds pairs ``(src, dst)`` in any direction, repeats and self-links allowed. Rounds
+    go on until nothing changes; each ends in a stored table, and older ones are deleted.
+    """
+    tables = WorkTables(edges.sparkSession, "linking")
+    ends = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = tables.store(ends.where(F.col("src") != F.col("dst")).distinct())
+    while not _is_star_forest(current):
+        larger = tables.store(_large_star(current, tables))
+        current = tables.store(_small_star(larger, tables))
+        tables.discard(keep=1)
+    return current
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: each node with the smallest node of its component."""
-    current = checkpoint(edges)
-    for _ in range(max_rounds):
-        current = checkpoint(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    parent = current.select(F.col("src").alias("node"), F.col("dst").alias("parent"))
+    parent = component_parents(edges).select(F.col("src").alias("node"), F.col("dst").alias("parent"))
     return nodes.join(parent, "node", "left").select(
         "node", F.coalesce("parent", "node").alias("component")
     )

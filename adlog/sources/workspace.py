@@ -36,6 +36,33 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkTables:
+    """Intermediate tables in the shared folder, each written once and read back.
+
+    Later steps, and tasks repeated after a lost executor, start from the files. A join between
+    stored tables shuffles both sides directly, which lets Spark split their hot keys.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._made: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df``, read from the files that this call writes."""
+        path = fresh_folder(self._spark, self._purpose)
+        df.write.parquet(path)
+        self._made.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, keep: int = 1) -> None:
+        """Deletes the tables stored here, but for the last ``keep``."""
+        old, self._made = self._made[: len(self._made) - keep], self._made[len(self._made) - keep :]
+        for name in old:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, its lineage cut, computed once.
 
