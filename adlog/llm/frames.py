@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlog.sources.workspace import fresh_folder
+from adlog.sources.workspace import WorkTables
 
 NO_ID = -(2**63)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back.
-
-    Later steps, and tasks repeated after a lost executor, start from the files.
-    """
-    spark: SparkSession = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """``df`` written once to the session's shared folder and read back."""
+    return WorkTables(df.sparkSession, purpose).store(df)
 
 
 def id_or_sentinel(name: str = "doc_id") -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.substring_dedup import remove_repeats
 
 
@@ -21,3 +22,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What passage removal leaves of every document: words before, words removed, digest of the rest."""
     kept = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by runs of four words, and whether it is the one to keep."""
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 4096
 
 _random = np.random.default_rng(20240611)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -62,7 +63,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         at = 0
         while at < batch.num_rows:
             to = int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1
-            to = min(max(to, at + 1), batch.num_rows, at + 4096)
+            to = min(max(to, at + 1), batch.num_rows, at + SLICE_TEXTS)
             yield batch.slice(at, to - at)
             at = to
 
