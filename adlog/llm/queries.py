@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlog.llm.near_duplicates import near_duplicate_groups
+from adlog.llm.packing import pack
 from adlog.llm.substring_dedup import remove_repeats
+from adlog.llm.token_shards import read_token_shards, write_token_shards
+from adlog.sources.workspace import fresh_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +31,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by runs of four words, and whether it is the one to keep."""
     groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, read back from the token files written here."""
+    path = fresh_folder(spark, "token-shards")
+    write_token_shards(_table(spark, data_dir, "documents"), path)
+    return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 ids, each with a checksum of its ids."""
+    pieces = pack(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -98,15 +98,20 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_codes(found: Words, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word; ``lower`` reads A-Z as a-z.
+def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; ``lower`` reads A-Z as a-z.
 
-    A word is a polynomial of its bytes, taken from running sums over the slice.
+    A span is a polynomial of its bytes, taken from running sums over all of them.
     """
-    power, inverse = _power_tables(len(found.data) + 1)
-    sums = np.zeros(len(found.data) + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[found.data] * power[: len(found.data)], out=sums[1:])
-    return mix((sums[found.end] - sums[found.start]) * inverse[found.start])
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
+def word_codes(found: Words, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word; ``lower`` reads A-Z as a-z."""
+    return span_codes(found.data, found.start, found.end, lower)
 
 
 def joined_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
