@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from adlog.llm.text import slices
 from adlog.sources.workspace import WorkTables
 
 NO_ID = -(2**63)
@@ -33,3 +38,33 @@ def replaced(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     gone = {x.lower() for x in columns}
     kept = [F.col(f"`{x}`") for x in df.columns if x.lower() not in gone]
     return df.select(*kept, *(value.alias(name) for name, value in columns.items()))
+
+
+def fold(folds: int, name: str = "doc_id") -> Column:
+    """A row's fold, from a checksum of its id written as text; null for a null id."""
+    return F.crc32(F.col(name).cast("string").cast("binary")) % folds
+
+
+def spread_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, picked by a hash of their ids, so the same ones on every run."""
+    return rows.orderBy(F.xxhash64(id_or_sentinel()), "doc_id").limit(limit)
+
+
+def with_text_columns(docs: DataFrame, made_from: Callable[[pa.Array], list[pa.Array]], columns: dict[str, str]) -> DataFrame:
+    """``docs`` with ``columns`` (name and type), which ``made_from`` computes from a slice of texts.
+
+    They come last, in place of columns of the same names; whatever else ``docs`` has is passed on.
+    """
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{x}`") for x in docs.columns if x != "text"))
+    rows = docs.select("text", others.alias("others"))
+    schema = StructType(list(rows.schema))
+    for i, kind in enumerate(columns.values()):
+        schema = schema.add(f"made_{i}", kind)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made_from(batch.column("text"))], schema.names)
+
+    taken = {x.lower() for x in columns}
+    kept = [F.col("text") if x == "text" else F.col(f"others.`{x}`").alias(x) for x in docs.columns if x.lower() not in taken]
+    return rows.mapInArrow(of, schema).select(*kept, *(F.col(f"made_{i}").alias(x) for i, x in enumerate(columns)))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlog.llm import language, quality, toxicity
+from adlog.llm.frames import fold
 from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.packing import pack
 from adlog.llm.substring_dedup import remove_repeats
@@ -44,3 +46,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 ids, each with a checksum of its ids."""
     pieces = pack(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those that name theirs."""
+    docs = _table(spark, data_dir, "documents")
+    codes = language.fit(docs.where(fold(5) != 0))
+    found = language.with_language(docs.select("doc_id", "text"), codes)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones; good from 0.3 on."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(fold(5) != 0)
+    scored = quality.with_quality(docs, quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label"))))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labelled ones; toxic from 0.7 on."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(fold(3) != 1)
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

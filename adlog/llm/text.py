@@ -140,3 +140,9 @@ def whole_windows(found: Words, length: int) -> np.ndarray:
     """True for each word from which ``length`` words of the same text follow (itself included)."""
     last = np.repeat(found.first[1:], found.counts)
     return np.arange(len(found.start)) + length <= last
+
+
+def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` in each stretch from ``first[i]`` to ``first[i + 1]``; 0 if it is empty."""
+    sums = np.concatenate((np.zeros(1, np.float64), np.cumsum(values, dtype=np.float64)))
+    return sums[first[1:]] - sums[first[:-1]]
