@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlog.llm import language, quality, toxicity
+from adlog.llm.chat import read_turns, reply_examples, unescape
 from adlog.llm.frames import fold
 from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.packing import pack
 from adlog.llm.substring_dedup import remove_repeats
 from adlog.llm.token_shards import read_token_shards, write_token_shards
+from adlog.llm.vantage_points import nearest
 from adlog.sources.workspace import fresh_folder
 
 
@@ -70,3 +72,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(fold(3) != 1)
     scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What the examples of every conversation hold, read back from their text and loss spans."""
+    spans = F.struct("example", "text", F.substring("text", F.col("loss_start") + 1, F.col("loss_chars")).alias("reply"))
+    rows = reply_examples(conversations).groupBy("conv_id").agg(F.sort_array(F.collect_list(spans)).alias("rows"))
+    text = F.array_join(F.col("rows.text"), "")
+    replies = F.array_join(F.transform("rows.reply", unescape), "")
+    read = rows.select("conv_id", F.length(text).alias("formatted_chars"), read_turns(text).alias("turns"), replies.alias("replies"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("replies").cast("long").alias("loss_chars"), F.sha2("replies", 256).alias("loss_sha256"), F.col("formatted_chars").cast("long"),
+    )
