@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from adlog.llm.text import slices
 from adlog.sources.workspace import WorkTables
@@ -50,7 +50,7 @@ def spread_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(id_or_sentinel()), "doc_id").limit(limit)
 
 
-def with_text_columns(docs: DataFrame, made_from: Callable[[pa.Array], list[pa.Array]], columns: dict[str, str]) -> DataFrame:
+def with_text_columns(docs: DataFrame, made_from: Callable[[pa.Array], list[pa.Array]], columns: dict[str, str | DataType]) -> DataFrame:
     """``docs`` with ``columns`` (name and type), which ``made_from`` computes from a slice of texts.
 
     They come last, in place of columns of the same names; whatever else ``docs`` has is passed on.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adlog.llm import language, quality, toxicity
 from adlog.llm.chat import read_turns, reply_examples, unescape
 from adlog.llm.frames import fold
+from adlog.llm.latent_retrieval import with_leaks
 from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.packing import pack
 from adlog.llm.substring_dedup import remove_repeats
@@ -92,3 +93,10 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("replies").cast("long").alias("loss_chars"), F.sha2("replies", 256).alias("loss_sha256"), F.col("formatted_chars").cast("long"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, copied or reworded, and how much of it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_leaks(docs, _table(spark, data_dir, "benchmark")).select("doc_id", F.explode("leaks").alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.share")

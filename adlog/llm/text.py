@@ -24,6 +24,9 @@ _LOWER[65:91] += 32
 _LOWER_CODES = _BYTE_CODES[_LOWER]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII signs that may stand around a word and are not part of it.
+_SIGN = np.zeros(256, bool)
+_SIGN[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _JOIN = np.uint64(0xD6E8FEB86659FD93)
@@ -114,6 +117,17 @@ def word_codes(found: Words, lower: bool = False) -> np.ndarray:
     return span_codes(found.data, found.start, found.end, lower)
 
 
+def bare_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of all texts without signs around them, A-Z read as a-z, and their hashes."""
+    found = words(texts)
+    start, end = found.start, found.end
+    for _ in range(3):
+        start = start + (_SIGN[found.data[start]] & (start + 1 < end))
+        end = end - (_SIGN[found.data[end - 1]] & (start + 1 < end))
+    found = found._replace(start=start, end=end)
+    return found, word_codes(found, lower=True)
+
+
 def joined_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of each left part followed by its right part."""
     return mix(left * _JOIN + right)

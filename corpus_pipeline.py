@@ -1,5 +1,64 @@
-"""Cleaning and packing a document table, one operator after another."""
+"""From raw documents to training sequences: the cleaning stages in order, and a function that runs them all.
+
+Each stage takes the session, the documents that the stage before kept, and the data folder, whose
+tables ``labels`` and ``benchmark`` two of them need.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlog.llm import quality
+from adlog.llm.frames import stored
+from adlog.llm.latent_retrieval import without_leaks
+from adlog.llm.near_duplicates import first_of_each_group
+from adlog.llm.packing import pack
+from adlog.llm.substring_dedup import remove_repeats
+
+LEAST_QUALITY = 0.3
+
+
+def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents whose text is probably good, judged by boosted trees that learn from all labels."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    scored = quality.with_quality(docs, quality.fit(docs, labels), "quality_score")
+    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return first_of_each_group(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without passages that stand earlier in the corpus; ``n_chars`` follows the text."""
+    cut = remove_repeats(docs).select(docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item, copied or reworded."""
+    return without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The pieces of all documents' token ids, dealt to training sequences."""
+    return pack(docs)
+
+
+STAGES = [
+    ("quality", drop_bad_texts),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the table ``documents``; each stage's result is written before the next one reads it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, sf_dir)
