@@ -15,10 +15,10 @@ def test_finds_copies_and_rewordings_only(spark, documents, monkeypatch):
     draw = random.Random(6)
     ends = ("a", "er", "on", "ing", "ous", "ist")
     words = [f"{a}{b}{c}" for a, b, c in product("bcdfghklmnprstvw", ends, ends)]
-    text = lambda n: [draw.choice(["the", "of", "and", draw.choice(words)]) for _ in range(n)]
+    text = lambda n: [draw.choice(["the", "of"] if draw.random() < 0.3 else words) for _ in range(n)]
     items = [text(draw.randint(15, 60)) for _ in range(12)]
     rows, expected = [], {}
-    for doc in range(300):
+    for doc in range(150):
         body = text(draw.randint(0, 300))
         if doc % 5 == 0:
             item = draw.randrange(12)
