@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from adlog.functions.identity import device_ids
 from adlog.sources.workspace import WorkTables
 
+EDGES_PER_TASK = 500_000
+
 
 def id_edges(log: DataFrame, compat: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)`` from the log: distinct ids, and star edges ``(src, dst)`` with ``dst < src``."""
@@ -45,10 +47,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
+def _large_star(edges: DataFrame, tables: WorkTables, tasks: int) -> DataFrame:
     """Links every neighbour larger than a node to the smallest of the node's neighbourhood."""
     both = _both_ways(edges)
-    smallest = tables.store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    smallest = tables.store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), tasks)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -57,9 +59,9 @@ def _large_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
+def _small_star(edges: DataFrame, tables: WorkTables, tasks: int) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
-    smallest = tables.store(edges.groupBy("src").agg(F.min("dst").alias("m")))
+    smallest = tables.store(edges.groupBy("src").agg(F.min("dst").alias("m")), tasks)
     return (
         edges.join(smallest, "src")
         .select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst"))
@@ -68,12 +70,12 @@ def _small_star(edges: DataFrame, tables: WorkTables) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _is_star_forest(edges: DataFrame, tasks: int) -> bool:
     """True when every node has at most one parent and no parent has a parent."""
     parents = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
     several = parents.where(F.col("k") > 1).select("src")
     chained = edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi")
-    return several.unionByName(chained).isEmpty()
+    return several.coalesce(tasks).isEmpty() and chained.coalesce(tasks).isEmpty()
 
 
 def component_parents(edges: DataFrame) -> DataFrame:
@@ -85,9 +87,11 @@ def component_parents(edges: DataFrame) -> DataFrame:
     tables = WorkTables(edges.sparkSession, "linking")
     ends = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     current = tables.store(ends.where(F.col("src") != F.col("dst")).distinct())
-    while not _is_star_forest(current):
-        larger = tables.store(_large_star(current, tables))
-        current = tables.store(_small_star(larger, tables))
+    # Rounds over few edges would mostly start tasks, so the number of tasks follows the edges.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, -(-current.count() // EDGES_PER_TASK))
+    while not _is_star_forest(current, tasks):
+        larger = tables.store(_large_star(current, tables, tasks), tasks)
+        current = tables.store(_small_star(larger, tables, tasks), tasks)
         tables.discard(keep=1)
     return current
 

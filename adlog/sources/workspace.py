@@ -48,10 +48,10 @@ class WorkTables:
         self._purpose = purpose
         self._made: list[str] = []
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """``df``, read from the files that this call writes."""
+    def store(self, df: DataFrame, most_files: int | None = None) -> DataFrame:
+        """``df``, read from the files that this call writes, in ``most_files`` tasks at most."""
         path = fresh_folder(self._spark, self._purpose)
-        df.write.parquet(path)
+        (df.coalesce(most_files) if most_files else df).write.option("compression", "zstd").parquet(path)
         self._made.append(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
