@@ -117,9 +117,6 @@ LOG_SCHEMA = T.StructType(
 )
 
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
-STRING_COLUMNS = [name for name, kind in LOG_FIELDS if kind == "string"]
-INT_COLUMNS = [name for name, kind in LOG_FIELDS if kind == "int"]
-DOUBLE_COLUMNS = [name for name, kind in LOG_FIELDS if kind == "double"]
 
 
 def log_schema(longitude_name: str = LONGITUDE) -> T.StructType:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adlog.functions.funnel_rules import COUNT_METRICS, METRICS, REQUEST_METRICS, merge_columns, metric_columns
 from adlog.functions.identity import identifiable, user_key
 from adlog.functions.text import non_empty, text
-from adlog.operators.regions import APPROX_RSD
+from adlog.operators.regions import SKETCH_SIZE
 
 # Name given to an app that has no name in the log or the dictionary ("unclear").
 UNCLEAR_APP = "不明确"
@@ -100,7 +100,7 @@ def app_request_funnel(
 def app_user_counts(log: DataFrame, approx: bool = True) -> DataFrame:
     """``(appid, users)``: distinct user keys per non-empty app id, identifiable rows only."""
     keyed = with_app_id(log).where(identifiable()).select("appid", user_key().alias("user_key"))
-    distinct = F.approx_count_distinct("user_key", APPROX_RSD) if approx else F.count_distinct("user_key")
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("user_key", SKETCH_SIZE)) if approx else F.count_distinct("user_key")
     return keyed.groupBy("appid").agg(distinct.cast("bigint").alias("users"))
 
 

@@ -10,25 +10,23 @@ kept whole. Log coordinates are matched as exact strings, never as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adlog.functions.text import non_empty, text
 
 # The callback wrapper that a good response starts with; the JSON runs to the last ')'.
 WRAPPER_PATTERN = r"(?s)\ArenderReverse&&renderReverse\((.*)\)"
 
-RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField("result", T.StructType([T.StructField("business", T.StringType())])),
-        T.StructField("pois", T.ArrayType(T.StructType([T.StructField("tag", T.StringType())]))),
-    ]
-)
-
 JSON_OBJECT = r"(?s)\A\s*\{.*\}\s*\z"
 
 
+def _string_at(json: Column, path: str) -> Column:
+    """The value at ``path`` if it is a string; numbers, lists and objects are not read as text."""
+    is_string = F.schema_of_variant(F.try_variant_get(json, path, "variant")) == "STRING"
+    return F.when(is_string, F.try_variant_get(json, path, "string"))
+
+
 def areas_from_responses(responses: DataFrame) -> DataFrame:
     """``(lat, long, area)`` for every coordinate pair whose response yields an area.
 
@@ -37,13 +35,10 @@ def areas_from_responses(responses: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("body"), F.lit(""))
     inner = F.regexp_extract(body, WRAPPER_PATTERN, 1)
     wrapped = body.rlike(WRAPPER_PATTERN) & inner.rlike(JSON_OBJECT)
-    parsed = F.from_json(inner, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
-    business = parsed.getField("result").getField("business")
-    first_poi = F.get(parsed.getField("pois"), 0).getField("tag")
-    area = F.when(
-        wrapped,
-        F.coalesce(F.nullif(business, F.lit("")), F.nullif(first_poi, F.lit(""))),
-    )
+    # The parser stops after one value; inside another object, text that follows the body is an error.
+    parsed = F.try_parse_json(F.when(wrapped, F.concat(F.lit('{"body":'), inner, F.lit("}"))))
+    business, first_poi = _string_at(parsed, "$.body.result.business"), _string_at(parsed, "$.body.pois[0].tag")
+    area = F.coalesce(F.nullif(business, F.lit("")), F.nullif(first_poi, F.lit("")))
     return (
         responses.select("lat", "long", area.alias("area"))
         .where(F.col("area").isNotNull())

@@ -28,11 +28,11 @@ REGION_KEYS = ["provincename", "cityname"]
 
 # Session settings through which a caller can hand a database target to the
 # report jobs registered without arguments.
-JDBC_URL_SETTING = "adlog.jdbc.url"
-JDBC_TABLE_SETTING = "adlog.jdbc.table"
-JDBC_USER_SETTING = "adlog.jdbc.user"
-JDBC_PASSWORD_SETTING = "adlog.jdbc.password"
-JDBC_DRIVER_SETTING = "adlog.jdbc.driver"
+JDBC_URL_SETTING = "spark.adlog.jdbc.url"
+JDBC_TABLE_SETTING = "spark.adlog.jdbc.table"
+JDBC_USER_SETTING = "spark.adlog.jdbc.user"
+JDBC_PASSWORD_SETTING = "spark.adlog.jdbc.password"
+JDBC_DRIVER_SETTING = "spark.adlog.jdbc.driver"
 
 
 def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,13 @@ def jdbc_target(spark: SparkSession) -> tuple[str | None, str | None, dict[str,
     return url, table, props
 
 
+def _has_target(url: str | None, table: str | None) -> bool:
+    """Whether a database target is given; half a target is an error."""
+    if bool(url) != bool(table):
+        raise ValueError("a database target needs both a URL and a table")
+    return bool(url)
+
+
 def region_counts_jdbc_job(
     spark: SparkSession, log_path: str, url: str | None, table: str | None, properties: dict[str, str] | None = None
 ) -> DataFrame:
@@ -150,7 +157,7 @@ def region_counts_jdbc_job(
     counts = regions.region_counts(read_log(spark, log_path)).select(
         F.col("province").alias("provincename"), F.col("city").alias("cityname"), F.col("n").alias("ct")
     )
-    if url and table:
+    if _has_target(url, table):
         write_jdbc(counts, url, table, properties, mode="overwrite")
     else:
         log_.info("no database target given; region counts not written")
@@ -168,7 +175,7 @@ def region_funnel_sql_rules_job(
 ) -> DataFrame:
     """Region funnel in which spend repeats cost, overwriting a database table when given one."""
     report = fn.region_funnel(read_log(spark, log_path), "sql_rules").select(*REGION_KEYS, *METRICS)
-    if url and table:
+    if _has_target(url, table):
         write_jdbc(report, url, table, properties, mode="overwrite")
     else:
         log_.info("no database target given; funnel not written")

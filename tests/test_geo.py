@@ -24,11 +24,17 @@ def test_response_rules(spark):
         "11": None,
         "12": W("not json"),
         "13": W('{"result":{"business":""},"pois":[{"tag":""},{"tag":"second"}]}'),
+        "14": W('{"result":{"business":5}}'),
+        "15": W('{"result":{"business":["x"]}}'),
+        "16": W('{"result":{"business":{"x":1}},"pois":[{"tag":7}]}'),
+        "17": W("{'result':{'business':'single quotes'}}"),
+        "18": W('{"result":{"business":"b"}} and more }'),
+        "19": W('{"result":{"business":6},"pois":[{"tag":"n"}]}'),
     }
     rows = [(k, "1", v) for k, v in bodies.items()] + [("1", "1", bodies["1"])]
     df = spark.createDataFrame(rows, "lat string, long string, body string")
     got = {r.lat: r.area for r in areas_from_responses(df).collect()}
-    assert got == {"1": "a(x),b", "2": "m", "8": "z"}
+    assert got == {"1": "a(x),b", "2": "m", "8": "z", "19": "n"}
 
 
 def test_enrichment_and_unresolved(spark):
