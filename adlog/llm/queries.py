@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlog.llm import language, quality, toxicity
-from adlog.llm.chat import read_turns, reply_examples, unescape
+from adlog.llm.chat import read_turns, reply_examples, unescape, with_context
 from adlog.llm.frames import fold
 from adlog.llm.latent_retrieval import with_leaks
 from adlog.llm.near_duplicates import near_duplicate_groups
@@ -82,12 +82,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """What the examples of every conversation hold, read back from their text and loss spans."""
-    spans = F.struct("example", "text", F.substring("text", F.col("loss_start") + 1, F.col("loss_chars")).alias("reply"))
-    rows = reply_examples(conversations).groupBy("conv_id").agg(F.sort_array(F.collect_list(spans)).alias("rows"))
-    text = F.array_join(F.col("rows.text"), "")
+    """What the whole examples of every conversation hold, read back from their text and loss spans.
+
+    The turns are those of the last example, which has all of them; ``formatted_chars`` counts every example.
+    """
+    spans = F.struct("example", F.substring("text", F.col("loss_start") + 1, F.col("loss_chars")).alias("reply"))
+    rows = with_context(reply_examples(conversations)).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(spans)).alias("rows"), F.max_by("text", "example").alias("text"), F.sum(F.length("text")).alias("formatted_chars")
+    )
     replies = F.array_join(F.transform("rows.reply", unescape), "")
-    read = rows.select("conv_id", F.length(text).alias("formatted_chars"), read_turns(text).alias("turns"), replies.alias("replies"))
+    read = rows.select("conv_id", "formatted_chars", read_turns(F.col("text")).alias("turns"), replies.alias("replies"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

@@ -59,6 +59,14 @@ def test_a_whole_example_has_all_turns_before_its_reply(spark):
     assert not found
 
 
+def test_every_example_counts_with_its_context(spark):
+    # Made up for the test.
+    turns = [("user", "a"), ("assistant", "bc"), ("user", "d"), ("assistant", "e"), ("user", "f")]
+    table = spark.createDataFrame([(1, i, role, text) for i, (role, text) in enumerate(turns)], TURNS)
+    written = [f"<|start|>{role}<|message|>{text}<|end|>" for role, text in turns]
+    assert formatted_conversations(table).first().formatted_chars == sum(len("".join(written[:end])) for end in (2, 4, 5))
+
+
 def test_escaped_texts_hold_no_control_string(spark):
     texts = spark.createDataFrame(made_up_conversations(4), TURNS).select("text", escape(F.col("text")).alias("safe"))
     assert texts.where(F.col("safe").rlike(r"<\||</?s>|\[/?INST\]")).count() == 0
