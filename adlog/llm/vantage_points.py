@@ -6,7 +6,9 @@ query's distance to the vantage points bounds its distance to everything in a le
 passed over if that bound, times a factor, exceeds the distance of the nearest vectors found so
 far. With factor 1 no nearer vector is missed; larger factors pass over more leaves. Embeddings with
 many independent components lie at much the same distance from one another, which leaves the
-bounds far below the distances; so the standard factor is large, and finds 99 of 100 neighbours.
+bounds far below the distances, and a large factor misses little. Near a subspace of few dimensions
+the bounds are close, and it misses much. So each search tries factors on a sample of its queries,
+and takes the largest that finds ``LEAST_RECALL`` of what factor 1 finds.
 
 Every block of queries meets every shard in a task of its own, so neither side is ever whole in
 one place. On vectors scaled to length 1, nearest by distance is nearest by cosine.
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from adlog.llm.frames import id_or_sentinel
 
 FACTOR = 5.0
+LEAST_RECALL = 0.95
+TRIAL_QUERIES = 128
 SHARD_ROWS = 16_384
 QUERY_ROWS = 8_192
 LEAF_ROWS = 128
@@ -115,7 +119,19 @@ def nearest_rows(tree: Tree, units: np.ndarray, queries: np.ndarray, k: int, fac
     return rows
 
 
-def _search(k: int, factor: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def fitting_factor(tree: Tree, units: np.ndarray, queries: np.ndarray, k: int) -> float:
+    """The largest factor, from ``FACTOR`` down, that finds enough of the true neighbours of a sample of ``queries``."""
+    sample = queries[np.unique(np.linspace(0, len(queries) - 1, TRIAL_QUERIES).astype(int))]
+    exact, factor = nearest_rows(tree, units, sample, k, 1), FACTOR
+    while factor > 1:
+        found = nearest_rows(tree, units, sample, k, factor)
+        if (exact[:, :, None] == found[:, None, :]).any(2)[exact >= 0].mean() >= LEAST_RECALL:
+            return factor
+        factor *= 0.75
+    return 1.0
+
+
+def _search(k: int, factor: float | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The ``k`` nearest vectors of one shard for one block of queries."""
 
     def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,9 +153,11 @@ def _search(k: int, factor: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
         distinct = order[first]
         units = vectors[distinct] / length[distinct, None]
         tree, found = build(units), []
+        by_id = np.argsort(query_ids)
+        used = factor or fitting_factor(tree, units, queries[by_id] / query_length[by_id, None], k + 1 + SPARE)
         for at in range(0, len(queries), 512):
             part = slice(at, at + 512)
-            near = nearest_rows(tree, units, queries[part] / query_length[part, None], k + 1 + SPARE, factor)
+            near = nearest_rows(tree, units, queries[part] / query_length[part, None], k + 1 + SPARE, used)
             query, column = np.nonzero(near >= 0)
             row = near[query, column]
             number = np.minimum(start[row + 1] - start[row], k + 1)
@@ -164,10 +182,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = FACTOR) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float | None = None) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors with the largest cosine found for each query.
 
     Both tables have ``vec_id`` and ``embedding``; a vector with the query's own id is no candidate.
+    Without a ``factor``, each search picks its own; factor 1 makes the result exact.
     Equal scores go by the smaller id. Rows without id or usable vector take no part, and vectors
     meet only queries of their length. Of query rows that share an id, the smallest vector counts.
     """

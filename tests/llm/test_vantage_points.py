@@ -1,6 +1,7 @@
 """Nearest vectors against all pairs compared."""
 
 import numpy as np
+import pyarrow as pa
 
 from adlog.llm import vantage_points
 from adlog.llm.vantage_points import build, nearest, nearest_rows
@@ -43,6 +44,16 @@ def test_recall_of_the_standard_factor():
     assert np.mean([len(set(a) & set(b)) / 6 for a, b in zip(exact, found, strict=True)]) >= 0.9
 
 
+def test_recall_near_a_subspace_of_few_dimensions(spark):
+    draw = np.random.default_rng(7)
+    rows = (draw.normal(size=(16_000, 8)) @ draw.normal(size=(8, 64)) + 0.05 * draw.normal(size=(16_000, 64))).astype(np.float32)
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float32()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(16_000), "embedding": vectors}))
+    found = {(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id % 50 = 0")).collect()}
+    exact = {(q, i) for q, _, i, _ in by_hand(rows, range(0, 16_000, 50), 5)}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, [2.0, 0.0]), (7, [1.0]), (None, [1.0, 0.0]), (8, [])]
