@@ -3,7 +3,8 @@
 1. Passages of all documents, as weighted words (TF-IDF over the words of the benchmark), are
    reduced to ``DIMENSIONS`` latent ones by a randomised singular value decomposition. Each task
    multiplies its passages with random vectors and sends one row per word; the rest is small.
-2. Half-overlapping passages are compared with all items by cosine in that latent space.
+2. Half-overlapping passages are compared with all items by cosine in that latent space. Items much
+   longer than a passage are cut into pieces, since no passage resembles the whole of them.
 3. A candidate counts if the longest common subsequence of its surroundings and the item covers
    ``COPIED`` of the item's words, or ``REWORDED`` of them and the item's answer stands there too.
 
@@ -13,6 +14,7 @@ A benchmark is worked off in blocks of ``ITEMS``, so what tasks receive does not
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +39,16 @@ _SLOT = np.uint64(44)
 
 
 class Items(NamedTuple):
-    """Benchmark items: ids, word numbers of each item and of its answer, and the benchmark's words."""
+    """Benchmark items: ids, word numbers of each item and of its answer, the benchmark's words, and the pieces.
+
+    A piece is a row of its item, its first word there and the word after its last.
+    """
 
     ids: list[int | None]
     texts: list[np.ndarray]
     answers: list[np.ndarray]
     words: np.ndarray
+    pieces: np.ndarray
 
     def numbers(self, codes: np.ndarray) -> np.ndarray:
         """The number of each word among the benchmark's, or -1."""
@@ -57,11 +63,11 @@ class Items(NamedTuple):
 
 
 class Latent(NamedTuple):
-    """Each benchmark word's place in the latent space, weight included, the most frequent words, and the items' directions."""
+    """Each benchmark word's place in the latent space, weight included, the most frequent words, and the directions of the items' pieces."""
 
     places: np.ndarray
     frequent: np.ndarray
-    items: np.ndarray
+    pieces: np.ndarray
 
 
 def _items(benchmark: DataFrame) -> Items:
@@ -75,7 +81,16 @@ def _items(benchmark: DataFrame) -> Items:
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes[0], *codes[1]]))
     texts, answers = ([np.searchsorted(words, x) for x in own] for own in codes)
     answers = [a if len(a) else t[-ANSWER_WORDS:] for a, t in zip(answers, texts, strict=True)]
-    return Items(table.column("item_id").to_pylist(), texts, answers, words)
+    return Items(table.column("item_id").to_pylist(), texts, answers, words, _pieces([len(x) for x in texts]))
+
+
+def _pieces(lengths: list[int]) -> np.ndarray:
+    """Even cuts of all items, each at least as long as a passage and less than twice as long, or a whole item."""
+    rows = []
+    for item, length in enumerate(lengths):
+        cuts = np.linspace(0, length, max(1, length // (2 * STEP)) + 1).astype(int).tolist()
+        rows += [(item, *cut) for cut in pairwise(cuts)]
+    return np.array(rows, int).reshape(-1, 3)
 
 
 def _steps(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +175,7 @@ def _latent(docs: DataFrame, items: Items) -> Latent:
     basis = np.linalg.svd(sums * weight[:, None], full_matrices=False)[0] if len(sums) else sums
     # A rare word has a short row there but a telling direction; its weight gives it its length back.
     places = _scaled(basis) * weight[:, None].astype(np.float32) ** 2
-    vectors = np.array([places[np.unique(x)].sum(0) for x in items.texts]).reshape(-1, places.shape[1])
+    vectors = np.array([places[np.unique(items.texts[i][a:b])].sum(0) for i, a, b in items.pieces]).reshape(-1, places.shape[1])
     return Latent(places, np.argsort(-passages)[:FREQUENT], _scaled(vectors))
 
 
@@ -198,15 +213,17 @@ def _matches(texts: pa.Array, items: Items, latent: Latent) -> dict[int, dict[in
     # A passage is a step and the next one of its text.
     places = np.append(_Table(step, number, steps, latent.frequent, len(items.words)).times(latent.places), np.zeros((1, latent.places.shape[1]), np.float32), 0)
     places[:-1] += np.where(np.isin(np.arange(1, steps + 1), first)[:, None], 0, places[1:])
-    at, item = np.nonzero(_scaled(places[:-1]) @ latent.items.T >= LEAST_COSINE)
+    at, piece = np.nonzero(_scaled(places[:-1]) @ latent.pieces.T >= LEAST_COSINE)
     out: dict[int, dict[int, float]] = {}
     text = np.searchsorted(first, at, "right") - 1
-    for t, i, s in zip(text.tolist(), item.tolist(), at.tolist(), strict=True):
+    for t, (i, a, b), s in zip(text.tolist(), items.pieces[piece].tolist(), at.tolist(), strict=True):
         if out.get(t, {}).get(i, 0) >= COPIED:
             continue
         words = items.texts[i]
         begin = found.first[t] + (s - first[t]) * STEP
-        near = number[max(found.first[t], begin - len(words)) : min(found.first[t + 1], begin + 2 * STEP + len(words))]
+        # The piece may begin or end anywhere in the passage; words put in or left out move the rest of the item.
+        spare = (len(words) - (b - a)) // 4
+        near = number[max(found.first[t], begin - b - spare) : min(found.first[t + 1], begin + 2 * STEP + len(words) - a + spare)]
         share = common_words(words, near) / len(words)
         if share >= COPIED or share >= REWORDED and _stands_in(items.answers[i], near):
             out.setdefault(t, {})[i] = max(share, out.get(t, {}).get(i, 0))

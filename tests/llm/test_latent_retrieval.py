@@ -39,6 +39,18 @@ def test_finds_copies_and_rewordings_only(spark, documents, monkeypatch):
     assert without_leaks(documents(rows), benchmark).count() == len(rows) - len(expected)
 
 
+def test_finds_copies_of_long_items(spark, documents):
+    draw = random.Random(8)
+    words = ["".join(x) for x in product("bdfgklmnprst", "aeiou", "bdfgklmnprst")]
+    text = lambda n: [draw.choice(["the", "of"]) if draw.random() < 0.3 else draw.choice(words) for _ in range(n)]
+    items = [text(n) for n in (100, 150, 200, 300, 400) for _ in range(6)]
+    rows = [(i, " ".join(text(100) + item + text(100))) for i, item in enumerate(items)]
+    rows += [(100 + i, " ".join(text(300))) for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], ITEM)
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in with_leaks(documents(rows), benchmark).collect()}
+    assert found == {doc: [doc] if doc < 100 else [] for doc, _ in rows}
+
+
 def test_odd_tables(spark, documents):
     nothing = spark.createDataFrame([], ITEM)
     some = spark.createDataFrame([(None, "one two three four five six seven"), (1, None)], ITEM)
