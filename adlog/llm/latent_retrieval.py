@@ -5,8 +5,9 @@
    multiplies its passages with random vectors and sends one row per word; the rest is small.
 2. Half-overlapping passages are compared with all items by cosine in that latent space. Items much
    longer than a passage are cut into pieces, since no passage resembles the whole of them.
-3. A candidate counts if the longest common subsequence of its surroundings and the item covers
-   ``COPIED`` of the item's words, or ``REWORDED`` of them and the item's answer stands there too.
+3. A candidate counts if the longest common subsequence of the item and a stretch of about its length
+   nearby covers ``COPIED`` of the item's words, or ``REWORDED`` of them and the item's answer stands
+   there too. In longer stretches, frequent words alone would reach that by chance.
 
 A benchmark is worked off in blocks of ``ITEMS``, so what tasks receive does not grow with it.
 """
@@ -203,6 +204,19 @@ def _stands_in(answer: np.ndarray, passage: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(passage, len(answer)) == answer).all(1).any())
 
 
+def _stretches(near: np.ndarray, length: int) -> list[np.ndarray]:
+    """Overlapping parts of ``near``; each stretch up to an eighth longer than an item of ``length`` words is whole in one."""
+    step = max(1, length // 8)
+    span = length + 2 * step
+    return [near[at : at + span] for at in range(0, max(1, len(near) - span + step), step)]
+
+
+def _share(item: np.ndarray, answer: np.ndarray, part: np.ndarray) -> float:
+    """The share of the item's words that ``part`` has in order, or 0 if that is too little to count."""
+    share = common_words(item, part) / len(item)
+    return share if share >= COPIED or share >= REWORDED and _stands_in(answer, part) else 0.0
+
+
 def _matches(texts: pa.Array, items: Items, latent: Latent) -> dict[int, dict[int, float]]:
     """For each text with items in it, these items and the share of their words that it has."""
     found, codes = bare_words(texts)
@@ -224,8 +238,10 @@ def _matches(texts: pa.Array, items: Items, latent: Latent) -> dict[int, dict[in
         # The piece may begin or end anywhere in the passage; words put in or left out move the rest of the item.
         spare = (len(words) - (b - a)) // 4
         near = number[max(found.first[t], begin - b - spare) : min(found.first[t + 1], begin + 2 * STEP + len(words) - a + spare)]
-        share = common_words(words, near) / len(words)
-        if share >= COPIED or share >= REWORDED and _stands_in(items.answers[i], near):
+        if common_words(words, near) < REWORDED * len(words):
+            continue
+        share = max(_share(words, items.answers[i], part) for part in _stretches(near, len(words)))
+        if share:
             out.setdefault(t, {})[i] = max(share, out.get(t, {}).get(i, 0))
     return out
 
