@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adlog.llm import language, quality, toxicity
 from adlog.llm.chat import read_turns, reply_examples, unescape, with_context
 from adlog.llm.frames import fold
+from adlog.llm.impact_index import highest_products
 from adlog.llm.latent_retrieval import with_leaks
 from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.packing import pack
@@ -81,6 +82,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product with every hundredth one, among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return highest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """What the whole examples of every conversation hold, read back from their text and loss spans.
 
