@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from adlog.llm.text import slices
 from adlog.sources.workspace import WorkTables
 
 NO_ID = -(2**63)
+FILTER_BITS = 2**26
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -68,3 +70,22 @@ def with_text_columns(docs: DataFrame, made_from: Callable[[pa.Array], list[pa.A
     taken = {x.lower() for x in columns}
     kept = [F.col("text") if x == "text" else F.col(f"others.`{x}`").alias(x) for x in docs.columns if x.lower() not in taken]
     return rows.mapInArrow(of, schema).select(*kept, *(F.col(f"made_{i}").alias(x) for i, x in enumerate(columns)))
+
+
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits, whatever the number of rows, with a bit for each 64-bit ``code``.
+
+    Tasks drop with it what surely has no partner. The fuller it is, the less it drops.
+    """
+    place = F.pmod("code", F.lit(FILTER_BITS)) + 1
+    parts = codes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 2**15, 2**12), np.uint8)
+    for bucket, bits in parts.collect():
+        out[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def may_have(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """False for codes that are surely not among those of the filter."""
+    place = codes.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
