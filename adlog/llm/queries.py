@@ -17,6 +17,7 @@ from adlog.llm.impact_index import highest_products
 from adlog.llm.latent_retrieval import with_leaks
 from adlog.llm.near_duplicates import near_duplicate_groups
 from adlog.llm.packing import pack
+from adlog.llm.phrases import collocations
 from adlog.llm.substring_dedup import remove_repeats
 from adlog.llm.token_shards import read_token_shards, write_token_shards
 from adlog.llm.vantage_points import nearest
@@ -82,6 +83,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words go together most, over all documents."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product with every hundredth one, among all."""
     vectors = _table(spark, data_dir, "embeddings")

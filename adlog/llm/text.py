@@ -71,10 +71,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             at = to
 
 
-def words(texts: pa.Array) -> Words:
-    """The words of every text."""
+def words(texts: pa.Array, outside: np.ndarray = _IS_SPACE) -> Words:
+    """The words of every text; ``outside`` tells for each of the 256 bytes whether it ends a word."""
     data, offsets = text_bytes(texts)
-    inside = ~_IS_SPACE[data]
+    inside = ~outside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
