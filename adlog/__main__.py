@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlog.plans import apps, profiles, raw, reports, streams
+from adlog.plans import ads, apps, profiles, raw, reports, streams
 
-JOB_MODULES = (reports, apps, raw, profiles, streams)
+JOB_MODULES = (reports, ads, apps, raw, profiles, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

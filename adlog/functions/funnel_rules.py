@@ -105,6 +105,11 @@ def _nulls_as_zero(predicate: str) -> str:
     return _INPUT_NAME.sub(lambda m: f"coalesce({m.group(1)}, 0)", predicate)
 
 
+def condition(metric: str, rules: str = "standard") -> Column:
+    """Whether a row counts for ``metric``; a NULL input reads as 0."""
+    return F.expr(_nulls_as_zero(RULES[rules][metric][0]))
+
+
 def metric_columns(rules: str = "standard", metrics: list[str] | None = None) -> list[Column]:
     """Aggregate expressions for the chosen metrics, each aliased by its name.
 
