@@ -65,6 +65,17 @@ def unmapped_app_ids(log: DataFrame, apps: DataFrame) -> DataFrame:
     return per_id.join(apps.select("appid"), "appid", "left_anti")
 
 
+def names_in_log(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(appid, appname)`` for ids that the dictionary lacks or leaves without a name: the name most rows give them.
+
+    Of equally frequent names the first in code-point order is taken; ids without any name are left out.
+    """
+    uses = with_app_id(log).where(non_empty("appname")).groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("n"))
+    best = uses.groupBy("appid").agg(F.min(F.struct((-F.col("n")).alias("less"), "appname")).alias("best"))
+    named = dictionary.where(non_empty("appname")).select("appid")
+    return best.join(named, "appid", "left_anti").select("appid", "best.appname")
+
+
 def app_funnel(
     log: DataFrame,
     apps: DataFrame | None,
@@ -112,6 +123,7 @@ __all__ = [
     "app_request_funnel",
     "app_user_counts",
     "filled_name",
+    "names_in_log",
     "unmapped_app_ids",
     "with_app_id",
 ]

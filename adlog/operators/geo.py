@@ -66,9 +66,15 @@ def area_enrichment(log: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def with_area(log: DataFrame, areas: DataFrame) -> DataFrame:
-    """Adds ``area`` to each event from its exact (lat, long) strings; NULL when none."""
+    """Adds ``area`` to each event from its exact (lat, long) strings; NULL when none.
+
+    Many events share a coordinate pair, above all the empty one. The areas are dealt anew before the
+    join: it then shuffles both sides itself if they are too large to broadcast, and only such a join
+    can hand the events of one pair to several tasks.
+    """
     keyed = log.withColumn("lat", text("lat")).withColumn("long", text("long"))
-    return keyed.join(areas.select("lat", "long", "area"), ["lat", "long"], "left")
+    dealt = areas.select("lat", "long", "area").repartition(F.xxhash64("lat", "long"))
+    return keyed.join(dealt, ["lat", "long"], "left")
 
 
 def unresolved_locations(log: DataFrame, responses: DataFrame) -> DataFrame:

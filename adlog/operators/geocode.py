@@ -16,7 +16,9 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+NO_ANSWER = "no answer"
 RESPONSE_ROW_SCHEMA = "lat string, long string, body string, error string"
 
 
@@ -48,6 +50,16 @@ def request_responses(pairs: DataFrame, fetch: Callable[[str], str], slices: int
     )
 
 
+def recorded_responses(pairs: DataFrame, recorded: DataFrame) -> DataFrame:
+    """As :func:`request_responses`, with answers recorded earlier: ``recorded`` has ``location`` and ``body``.
+
+    A location without a recorded answer gets the error ``no answer``. Copies of an answer count once.
+    """
+    answers = recorded.groupBy("location").agg(F.max("body").alias("body"), F.lit(True).alias("answered"))
+    found = pairs.select("lat", "long", "location").join(answers, "location", "left")
+    return found.select("lat", "long", "body", F.when(F.col("answered").isNull(), F.lit(NO_ANSWER)).alias("error"))
+
+
 def http_fetcher(url_template: str, timeout: float = 10.0, encoding: str = "utf-8") -> Callable[[str], str]:
     """A ``fetch`` that GETs ``url_template`` with ``{location}`` replaced by the URL-quoted location.
 

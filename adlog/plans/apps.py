@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlog.operators import apps as ops
 from adlog.plans import tables
-from adlog.sources.dictionary import publish_apps, read_apps, read_snapshot
+from adlog.sources.dictionary import publish_apps, read_apps, read_snapshot, update_snapshot
 from adlog.sources.log import lines_to_log, read_log
+from adlog.sources.sinks import shown_report
 from adlog.sources.workspace import fresh_folder
 
 REQUEST_COLUMNS = ["appname", "raw_requests", "valid_requests", "ad_requests"]
@@ -35,6 +36,21 @@ def publish_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def app_names_from_log_job(spark: SparkSession, log_path: str, current: str, snapshot: str) -> DataFrame:
+    """Adds the names that the log gives to nameless ids to the dictionary at ``current``, as a new snapshot."""
+    names = ops.names_in_log(read_log(spark, log_path), read_snapshot(spark, current))
+    return update_snapshot(spark, current, names, snapshot).withColumnRenamed("updated", "from_log")
+
+
+def app_names_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published dictionary, updated a second time with names that the log itself carries."""
+    current = fresh_folder(spark, "app-dictionary")
+    publish_app_dictionary_job(
+        spark, tables.table_path(data_dir, tables.APP_LINES), tables.table_path(data_dir, tables.APP_UPDATE_LINES), current
+    )
+    return app_names_from_log_job(spark, tables.table_path(data_dir, tables.LOG), current, fresh_folder(spark, "app-dictionary"))
+
+
 def app_name_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (appid, appname) of the log with its filled name and event count."""
     return ops.app_name_fill(tables.log(spark, data_dir), tables.apps(spark, data_dir))
@@ -46,15 +62,13 @@ def unmapped_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_request_funnel_job(
-    spark: SparkSession, lines_path: str, dictionary_path: str, fill: bool = True, show_rows: int = 0
+    spark: SparkSession, lines_path: str, dictionary_path: str, fill: bool = True, show_rows: int = 20
 ) -> DataFrame:
-    """Request counts per app name from raw log lines, names filled from the dictionary file."""
+    """Request counts per app name from raw log lines, names filled from the dictionary file; prints the first rows."""
     report = ops.app_request_funnel(
         lines_to_log(spark, lines_path), read_apps(spark, dictionary_path), fill=fill
     ).select(*REQUEST_COLUMNS)
-    if show_rows:
-        report.show(show_rows, truncate=False)
-    return report
+    return shown_report(report, show_rows)
 
 
 def app_request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +89,13 @@ def app_request_funnel_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_request_funnel_stored_job(
-    spark: SparkSession, lines_path: str, snapshot: str, show_rows: int = 0
+    spark: SparkSession, lines_path: str, snapshot: str, show_rows: int = 20
 ) -> DataFrame:
-    """Request counts per app name, missing names looked up in a published dictionary snapshot."""
+    """Request counts per app name, missing names looked up in a published dictionary snapshot; prints the first rows."""
     report = ops.app_request_funnel(lines_to_log(spark, lines_path), read_snapshot(spark, snapshot)).select(
         *REQUEST_COLUMNS
     )
-    if show_rows:
-        report.show(show_rows, truncate=False)
-    return report
+    return shown_report(report, show_rows)
 
 
 def app_request_funnel_stored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlog.functions import identity as ids
 from adlog.functions.tag_rules import custom_device_model_tag
 from adlog.operators import geo
-from adlog.operators.geocode import request_responses
+from adlog.operators.clicks import clicked
+from adlog.operators.geocode import recorded_responses, request_responses
 from adlog.operators import identity as ident
 from adlog.operators import tags
 from adlog.operators.linking import linked_devices as link_devices
+from adlog.operators.lookalikes import lookalikes
 from adlog.plans import tables
-from adlog.sources.dictionary import read_apps
-from adlog.sources.log import read_log
-from adlog.sources.side import read_geo_responses, read_stopwords
+from adlog.sources.dictionary import read_apps, read_apps_text
+from adlog.sources.log import ingest, read_log
+from adlog.sources.side import read_geo_responses, read_stopwords, read_stopwords_text
 from adlog.sources.sinks import write_text
-from adlog.sources.workspace import checkpoint, fresh_folder
+from adlog.sources.workspace import check_absent, checkpoint, exists, fresh_folder
 
 # Identity ------------------------------------------------------------------
 
@@ -65,20 +71,62 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.unresolved_locations(tables.log(spark, data_dir), tables.responses(spark, data_dir))
 
 
+def ask_locations_job(
+    spark: SparkSession,
+    log_path: str,
+    responses_path: str,
+    ask: Callable[[DataFrame], DataFrame],
+    answers_path: str | None = None,
+    batches: int = 8,
+) -> DataFrame:
+    """Asks for every coordinate pair of the log that has no stored response, and stores the answers.
+
+    ``ask`` turns ``(lat, long, location)`` into ``(lat, long, body, error)``, with an error where there
+    is no answer. Answers are appended at ``answers_path`` (the response table itself by default) after each
+    batch. A run that was stopped goes on from there: it asks neither for pairs of the finished
+    batches nor for those at ``responses_path``, but again for pairs without an answer. Returns all requests made.
+    """
+    answers_path = answers_path or responses_path
+    responses = read_geo_responses(spark, responses_path)
+    if answers_path != responses_path and exists(spark, answers_path):
+        responses = responses.unionByName(read_geo_responses(spark, answers_path))
+    todo = checkpoint(geo.unresolved_locations(read_log(spark, log_path), responses))
+    batch = F.pmod(F.xxhash64("location"), F.lit(batches))
+    made = []
+    for turn in range(batches):
+        # Stored before the answers are appended, so that a repeated write asks nothing twice.
+        asked = checkpoint(ask(todo.where(batch == turn)))
+        asked.where("error IS NULL").select("lat", "long", "body").write.mode("append").parquet(answers_path)
+        made.append(asked)
+    return reduce(DataFrame.unionByName, made)
+
+
 def geocode_locations_job(
-    spark: SparkSession, log_path: str, responses_path: str, fetch, slices: int = 8
+    spark: SparkSession, log_path: str, responses_path: str, fetch: Callable[[str], str], slices: int = 8
 ) -> DataFrame:
-    """Asks ``fetch`` for every coordinate pair of the log not yet in the response table.
+    """Asks ``fetch``, a client of the geocoding service, for every pair of the log not yet in the response table.
+
+    See :func:`ask_locations_job`; at most ``slices`` requests run at once.
+    """
+    return ask_locations_job(spark, log_path, responses_path, lambda pairs: request_responses(pairs, fetch, slices))
+
+
+def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's new coordinate pairs with the service's recorded answers, which are stored, and their business areas.
 
-    Answers are appended to the Parquet table at ``responses_path``; failed
-    requests are left out of it, so the next run asks for them again. Returns
-    every request made, ``(lat, long, body, error)``. The requests are
-    checkpointed before the append, so a retried write never asks twice.
+    ``answered`` is false for pairs that stay open, to be asked for again.
     """
-    todo = geo.unresolved_locations(read_log(spark, log_path), read_geo_responses(spark, responses_path))
-    asked = checkpoint(request_responses(todo, fetch, slices))
-    asked.where("error IS NULL").select("lat", "long", "body").write.mode("append").parquet(responses_path)
-    return asked
+    recorded = spark.read.parquet(tables.table_path(data_dir, tables.GEO_SERVICE))
+    asked = ask_locations_job(
+        spark,
+        tables.table_path(data_dir, tables.LOG),
+        tables.table_path(data_dir, tables.GEO_RESPONSES),
+        lambda pairs: recorded_responses(pairs, recorded),
+        fresh_folder(spark, "geo-answers"),
+        batches=2,
+    )
+    found = asked.join(geo.areas_from_responses(asked), ["lat", "long"], "left")
+    return found.select("lat", "long", F.col("error").isNull().alias("answered"), "area")
 
 
 # Tags ------------------------------------------------------------------------
@@ -124,6 +172,12 @@ def linked_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.linked_user_tags(user_tags(spark, data_dir), linked_devices(spark, data_dir))
 
 
+def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user who never clicked, scored by how strongly their tags go with clicking."""
+    clickers = ident.with_user_key(tables.log(spark, data_dir).where(clicked())).select("user_key").distinct()
+    return lookalikes(user_tags(spark, data_dir), clickers)
+
+
 def family_tags(family: str):
     """A job computing the per-user weights of one tag family."""
 
@@ -155,6 +209,17 @@ def tags_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _profile_report(
+    spark: SparkSession, log: DataFrame, apps: DataFrame, stopwords: DataFrame, responses_path: str, out_path: str
+) -> DataFrame:
+    """Writes one text line per user; the lines are stored once, and both written and returned from there."""
+    areas = geo.areas_from_responses(read_geo_responses(spark, responses_path))
+    event = tags.event_tags(log, apps=apps, stopwords=stopwords, areas=areas)
+    lines = checkpoint(tags.profile_lines(tags.user_tags(event)))
+    write_text(lines, out_path, "line", mode="errorifexists")
+    return lines
+
+
 def tag_report_job(
     spark: SparkSession,
     log_path: str,
@@ -165,19 +230,34 @@ def tag_report_job(
 ) -> DataFrame:
     """The full profile job: one ``(user,List((tag,weight), ...))`` text line per user at ``out_path``.
 
-    Fails if ``out_path`` exists. The log may name its coordinate column
-    ``long`` or ``longitude``. The profile lines are checkpointed once and both
-    written and returned from there.
+    Fails at once if ``out_path`` exists. The log may name its coordinate column ``long`` or ``longitude``.
     """
-    event = tags.event_tags(
-        read_log(spark, log_path),
-        apps=read_apps(spark, dictionary_path),
-        stopwords=read_stopwords(spark, stopwords_path),
-        areas=geo.areas_from_responses(read_geo_responses(spark, responses_path)),
+    check_absent(spark, out_path)
+    return _profile_report(
+        spark, read_log(spark, log_path), read_apps(spark, dictionary_path), read_stopwords(spark, stopwords_path), responses_path, out_path
     )
-    lines = checkpoint(tags.profile_lines(tags.user_tags(event)))
-    write_text(lines, out_path, "line", mode="errorifexists")
-    return lines
+
+
+def profiles_from_text_files_job(
+    spark: SparkSession,
+    log_path: str,
+    dictionary_path: str,
+    stopwords_path: str,
+    responses_path: str,
+    out_path: str,
+    table_path: str | None = None,
+) -> DataFrame:
+    """The profile job from plain text files: raw log lines, dictionary lines and stop words.
+
+    The typed log is stored as a table at ``table_path`` (a new folder by default) and read from there.
+    Fails at once if one of the two outputs exists. The saved geocoder responses are a table.
+    """
+    table_path = table_path or fresh_folder(spark, "typed-log")
+    for path in (out_path, table_path):
+        check_absent(spark, path)
+    ingest(spark, log_path, table_path, src_format="text")
+    apps, stopwords = read_apps_text(spark, dictionary_path), read_stopwords_text(spark, stopwords_path)
+    return _profile_report(spark, read_log(spark, table_path), apps, stopwords, responses_path, out_path)
 
 
 def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,4 +270,3 @@ def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.table_path(data_dir, tables.GEO_RESPONSES),
         fresh_folder(spark, "tag-report"),
     )
-

@@ -13,7 +13,7 @@ from adlog.operators import regions
 from adlog.plans import tables
 from adlog.sources.log import ingest, lines_to_log, read_lines, short_lines
 from adlog.sources.sinks import write_text_by
-from adlog.sources.workspace import checkpoint, fresh_folder
+from adlog.sources.workspace import check_absent, checkpoint, fresh_folder
 
 log_ = logging.getLogger(__name__)
 
@@ -69,6 +69,7 @@ def province_files_job(
     ``sorted_by_count`` each province's lines are in ascending count order
     (ties by city) and ``pos`` gives each line's position.
     """
+    check_absent(spark, out_path)
     counts = regions.with_region_lines(regions.region_counts(lines_to_log(spark, lines_path)))
     if sorted_by_count:
         counts = regions.with_positions(counts)
@@ -100,7 +101,6 @@ def region_counts_province_files_sorted(spark: SparkSession, data_dir: str) -> D
 
 def read_province_file(spark: SparkSession, path: str, province: str) -> DataFrame:
     """The lines of one province's text output, in file order."""
-    folder = "__HIVE_DEFAULT_PARTITION__" if province == "" else province
-    return spark.read.text(f"{path.rstrip('/')}/province={folder}").select(
-        F.col("value").alias("line")
-    )
+    lines = spark.read.schema("value string, province string").text(path)
+    own = F.col("province").isNull() if province == "" else F.col("province") == province
+    return lines.where(own).select(F.col("value").alias("line"))

@@ -19,7 +19,7 @@ from adlog.operators import funnel as fn
 from adlog.operators import regions
 from adlog.plans import tables
 from adlog.sources.log import read_log
-from adlog.sources.sinks import read_json_by, write_jdbc, write_json_by
+from adlog.sources.sinks import read_json_by, shown_report, write_jdbc, write_json_by
 from adlog.sources.workspace import fresh_folder
 
 log_ = logging.getLogger(__name__)
@@ -51,9 +51,14 @@ def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fn.region_funnel(tables.log(spark, data_dir), "standard")
 
 
+def region_funnel_branch_rules_job(spark: SparkSession, log_path: str, show_rows: int = 20) -> DataFrame:
+    """Region funnel of the log at ``log_path`` under the first-match branch rules; prints the first rows."""
+    return shown_report(fn.region_funnel(read_log(spark, log_path), "branch_rules"), show_rows)
+
+
 def region_funnel_branch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region funnel under the first-match branch rules."""
-    return fn.region_funnel(tables.log(spark, data_dir), "branch_rules")
+    return region_funnel_branch_rules_job(spark, tables.table_path(data_dir, tables.LOG))
 
 
 def daily_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per name: ``bid_log`` (typed events),
 ``bid_log_lines`` (raw lines), ``app_lines`` and ``app_update_lines``
-(dictionary files as lines), ``stop_words`` and ``geo_responses``.
+(dictionary files as lines), ``stop_words``, ``geo_responses`` and ``geo_service``
+(recorded answers of the geocoding service, by request).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ APP_LINES = "app_lines"
 APP_UPDATE_LINES = "app_update_lines"
 STOP_WORDS = "stop_words"
 GEO_RESPONSES = "geo_responses"
+GEO_SERVICE = "geo_service"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -44,6 +44,16 @@ def read_apps(spark: SparkSession, path: str) -> DataFrame:
     return app_dictionary(spark.read.parquet(path).select("line_no", "value"))
 
 
+def read_apps_text(spark: SparkSession, path: str) -> DataFrame:
+    """The dictionary from plain text files, in which later lines win.
+
+    Spark reads a large file in several pieces at once. A line's place is therefore its file, where its
+    piece begins, and its turn within the piece; files follow each other by name.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("turn"))
+    return app_dictionary(spark.read.option("lineSep", "\n").text(path).select("value", place.alias("line_no")))
+
+
 def upsert_apps(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Every id of either side: the update's name where the update has the id, else the current one.
 
@@ -71,6 +81,17 @@ def publish_apps(
     return read_snapshot(spark, snapshot)
 
 
+def update_snapshot(spark: SparkSession, current: str, updates: DataFrame, snapshot: str) -> DataFrame:
+    """Upserts ``updates`` (unique on ``appid``) into the snapshot at ``current`` and writes the result at ``snapshot``.
+
+    The column ``updated`` tells which names are new. The current snapshot stays as it is.
+    """
+    new = updates.select(APPID, F.lit(True).alias("updated"))
+    merged = upsert_apps(read_snapshot(spark, current), updates).join(new, APPID, "left")
+    merged.select(APPID, APPNAME, F.coalesce("updated", F.lit(False)).alias("updated")).write.mode("errorifexists").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A published dictionary snapshot ``(appid, appname)``."""
     return spark.read.schema("appid string, appname string").parquet(path)

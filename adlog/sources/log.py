@@ -48,8 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines from plain text files, as ``(value)``."""
-    return spark.read.text(path)
+    """Raw lines from plain text files, as ``(value)``. Only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def split_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -57,9 +57,15 @@ def split_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(FIELDS, F.split(F.col(value), FIELD_SEPARATOR, -1))
 
 
-def complete_records(raw: DataFrame) -> DataFrame:
-    """Keeps lines with at least 85 fields."""
-    return raw.where(F.size(FIELDS) >= N_LOG_FIELDS)
+def complete_records(raw: DataFrame, value: str = "value") -> DataFrame:
+    """Keeps lines with at least 85 fields.
+
+    Separators are counted in the line itself: a filter on the split fields would be moved below
+    the split, and every line would be split twice.
+    """
+    line = F.col(value)
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(FIELD_SEPARATOR), F.lit("")))
+    return raw.where(separators >= N_LOG_FIELDS - 1)
 
 
 def short_lines(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlog.sources.workspace import checkpoint
+
 
 def write_json_by(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
     """JSON lines in one folder per value of each ``by`` column, nested in that order.
@@ -75,6 +77,14 @@ def region_line(province: Column, city: Column, n: Column) -> Column:
     return F.concat(F.lit("(("), province, F.lit(","), city, F.lit("),"), n.cast("string"), F.lit(")"))
 
 
+def shown_report(report: DataFrame, rows: int = 20) -> DataFrame:
+    """Prints the first ``rows`` of a report and returns it, computed once; with 0 rows nothing is printed."""
+    if rows:
+        report = checkpoint(report)
+        report.show(rows, truncate=False)
+    return report
+
+
 def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
     """Plain text, one line per row; by default fails when ``path`` exists."""
     df.select(column).write.mode(mode).text(path)

@@ -2,9 +2,9 @@
 
 On a cluster these must live on storage every executor and the driver can see.
 The folder is taken from the session's ``spark.checkpoint.dir`` setting (or the
-context's checkpoint directory). Only when neither is set, as in a local test
-session, a folder under the session's warehouse directory is chosen and
-registered as the checkpoint directory.
+context's checkpoint directory). When neither is set, a local session gets a folder
+under its warehouse directory; on a cluster that is an error, since the
+warehouse may be a disk that other machines don't see.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + SUBFOLDER
@@ -31,6 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever storage it is."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def check_absent(spark: SparkSession, path: str) -> None:
+    """Raises an error if ``path`` exists, so that a job fails before its work and not after it."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from adlog.plans.apps import app_names_from_log_job
 from adlog.sources.dictionary import app_dictionary, publish_apps, read_snapshot, upsert_apps
+from tests.rows import blank_row, log_df
 
 
 def _lines(spark, values):
@@ -33,3 +35,16 @@ def test_publish_writes_a_new_snapshot(spark, scratch_dir):
     with pytest.raises(Exception):
         publish_apps(spark, cur, upd, snap)
     assert read_snapshot(spark, snap).count() == 3
+
+
+def test_names_from_the_log_fill_gaps_once(spark, scratch_dir):
+    current, log_path = f"{scratch_dir}/current", f"{scratch_dir}/log"
+    spark.createDataFrame([("a", "A"), ("b", ""), ("c", ""), ("", "none")], "appid string, appname string").write.parquet(current)
+    uses = [("a", "Other")] * 3 + [("b", "two")] * 2 + [("b", "Two")] * 2 + [("b", "x"), ("c", ""), ("d", " "), ("", "y")]
+    log_df(spark, [blank_row(appid=i, appname=n) for i, n in uses]).write.parquet(log_path)
+    first = app_names_from_log_job(spark, log_path, current, f"{scratch_dir}/next")
+    expected = {("a", "A", False), ("b", "Two", True), ("c", "", False), ("", "none", False), ("d", " ", True)}
+    assert {tuple(r) for r in first.collect()} == expected
+    again = app_names_from_log_job(spark, log_path, f"{scratch_dir}/next", f"{scratch_dir}/last")
+    assert {tuple(r) for r in again.collect()} == {(i, n, False) for i, n, _ in expected}
+    assert {tuple(r) for r in read_snapshot(spark, current).collect()} == {("a", "A"), ("b", ""), ("c", ""), ("", "none")}

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from adlog.operators.geo import area_enrichment, areas_from_responses, unresolved_locations
+from pyspark.sql import functions as F
+
+from adlog.operators.geo import area_enrichment, areas_from_responses, unresolved_locations, with_area
 from tests.rows import blank_row, log_df
 
 
@@ -45,3 +47,29 @@ def test_enrichment_and_unresolved(spark):
     responses = spark.createDataFrame([("1", "2", "junk")], "lat string, long string, body string")
     todo = {(r.lat, r.long): (r.location, r.events) for r in unresolved_locations(log, responses).collect()}
     assert todo == {("1.0", "2"): ("1.0,2", 1)}
+
+
+def test_events_of_one_coordinate_pair_go_to_several_tasks(spark):
+    """Half of all events have no coordinates. Too large to broadcast, the join splits them."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    pair = F.when(F.col("id") % 2 == 0, "").otherwise((F.col("id") % 400).cast("string"))
+    log = spark.range(0, 60_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("other"), pair.alias("lat"), pair.alias("long"))
+    body = F.concat(F.lit('renderReverse&&renderReverse({"result":{"business":"area '), "id", F.lit('"}})'))
+    responses = spark.range(400).select(F.col("id").cast("string").alias("lat"), F.col("id").cast("string").alias("long"), body.alias("body"))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = with_area(log, areas_from_responses(responses)).select("lat", "area", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len({r.task for r in joined if r.lat == ""}) > 3
+    assert len(joined) == 60_000
+    assert all(r.area == (f"area {r.lat}" if r.lat else None) for r in joined)

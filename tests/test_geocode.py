@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from adlog.operators.geo import areas_from_responses
-from adlog.plans.profiles import geocode_locations_job
+from adlog.operators.geocode import recorded_responses
+from adlog.plans.profiles import ask_locations_job, geocode_locations_job
 from adlog.sources.side import read_geo_responses
 from tests.rows import blank_row, log_df
 
@@ -83,3 +86,27 @@ def test_http_fetcher_quotes_the_location(monkeypatch):
     fetch = geocode.http_fetcher("https://geo.example/reverse?location={location}&output=json")
     assert fetch("39.9,116.4") == "renderReverse&&renderReverse({})"
     assert seen == ["https://geo.example/reverse?location=39.9%2C116.4&output=json"]
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, scratch_dir):
+    log_path, responses_path, answers_path = (os.path.join(scratch_dir, x) for x in ("log", "responses", "answers"))
+    log_df(spark, [blank_row(lat=str(i), long="1") for i in range(40)]).write.parquet(log_path)
+    spark.createDataFrame([("0", "1", None)], "lat string, long string, body string").write.parquet(responses_path)
+    recorded = spark.createDataFrame([(f"{i},1", f"body {i}" if i % 5 else None) for i in range(35)] * 2, "location string, body string")
+    asked = []
+
+    def ask(pairs, stop_at):
+        if len(asked) == stop_at:
+            raise KeyboardInterrupt
+        asked.append([r.location for r in pairs.collect()])
+        return recorded_responses(pairs, recorded)
+
+    with pytest.raises(KeyboardInterrupt):
+        ask_locations_job(spark, log_path, responses_path, lambda pairs: ask(pairs, 3), answers_path, batches=6)
+    ask_locations_job(spark, log_path, responses_path, lambda pairs: ask(pairs, None), answers_path, batches=6)
+    places = [place for batch in asked for place in batch]
+    unanswered = {f"{i},1" for i in range(35, 40)}
+    assert set(places) == {f"{i},1" for i in range(1, 40)}
+    assert {p for p in places if places.count(p) > 1} <= unanswered
+    stored = [(r.lat, r.body) for r in read_geo_responses(spark, answers_path).collect()]
+    assert sorted(stored, key=repr) == sorted(((str(i), f"body {i}" if i % 5 else None) for i in range(1, 35)), key=repr)

@@ -9,6 +9,7 @@ from adlog.plans.profiles import tag_report_job
 from adlog.plans.raw import read_province_file
 from adlog.plans.tables import table_path
 from adlog.sources.log import read_log
+from adlog.sources.sinks import write_text_by
 
 
 def test_json_round_trip_replaces_output(spark, small_dir, scratch_dir):
@@ -57,3 +58,11 @@ def test_tag_report_text_and_longitude_name(spark, small_dir, scratch_dir):
     assert {r.line for r in direct.collect()} == written
     with pytest.raises(Exception):
         tag_report_job(spark, renamed, *args, out)
+
+
+def test_province_files_with_signs_in_their_names(spark, scratch_dir):
+    names = ["a/b", "x=1", "50%", "p:q", "007", "", "plain"]
+    counts = spark.createDataFrame([(name, f"line of {name}") for name in names], "province string, line string")
+    write_text_by(counts, f"{scratch_dir}/files", "province")
+    for name in names:
+        assert [r.line for r in read_province_file(spark, f"{scratch_dir}/files", name).collect()] == [f"line of {name}"]
