@@ -6,9 +6,8 @@ word are. If a phrase of the border turns out to be frequent, the sample missed
 missing too. A further pass then counts the border that has been added, until a pass finds nothing
 new. What the sample holds decides how many passes there are, and never the result.
 
-Up to here phrases are 64-bit codes, and proposed ones are bits of a bitmap with a fixed size, which may
-let more phrases be counted than needed. A last pass spells out those that are frequent and counts
-them by their text.
+Phrases are counted by a code of 64 bits, and proposed ones are bits of a bitmap with a fixed size, which may
+let more phrases be counted than needed. A last pass spells out those that are frequent.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlog.llm.frames import code_filter, may_have, stored
+from adlog.llm.frames import code_filter, id_or_sentinel, may_have, stored
 from adlog.llm.text import joined_codes, owners, slices, word_codes, words
 from adlog.llm.tokens import ragged
 from adlog.sources.workspace import WorkTables
@@ -31,7 +30,7 @@ LEAST_SHARE = 80
 TOP = 2000
 SAMPLE = 8
 UNKNOWN = "und"
-TASK_BYTES = 8 << 20
+HELD_PHRASES = 3_000_000
 
 # A phrase never reaches over one of these signs or line ends.
 _ENDS = np.zeros(256, bool)
@@ -42,73 +41,80 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``TASK_BYTES`` of text, so that more repeats are counted before they are sent."""
-    held, size = [], 0
-    for batch in slices(batches, limit=TASK_BYTES):
-        held.append(batch)
-        size += batch.column("text").nbytes
-        if size >= TASK_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 class _Phrases:
     """The phrases of a batch of texts. The last two bits of a code tell the number of words, less one."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.words = words(batch.column("text"), _OUTSIDE)
-        owner = owners(self.words)
-        language = batch.column("language").to_numpy().view(np.uint64)
-        ends = np.cumsum(_ENDS[self.words.data])
-        piece = ends[self.words.start] + owner
-        codes = [joined_codes(word_codes(self.words, lower=True), language[owner])]
-        self.whole = [np.ones(len(owner), bool)]
+        self.owner = owners(self.words)
+        self.doc = batch.column("doc_id").to_numpy()[self.owner]
+        language = batch.column("language").to_numpy().view(np.uint64)[self.owner]
+        piece = np.cumsum(_ENDS[self.words.data])[self.words.start] + self.owner
+        codes = [joined_codes(word_codes(self.words, lower=True), language)]
+        self.whole = [np.ones(len(piece), bool)]
         for more in range(1, MOST_WORDS):
             codes.append(joined_codes(codes[-1][:-1], codes[0][more:]))
-            self.whole.append(piece[more:] == piece[: len(piece) - more] if more < len(piece) else np.zeros(0, bool))
-            codes[-1] = codes[-1][: len(self.whole[-1])]
+            self.whole.append(piece[more:] == piece[:-more])
         self.codes = [x & ~np.uint64(3) | np.uint64(i) for i, x in enumerate(codes)]
 
     def bordering(self, size: int, proposed: np.ndarray) -> np.ndarray:
         """True for whole phrases of ``size`` words if both parts that lack one word are proposed."""
         part = may_have(proposed, self.codes[size - 2])
-        return self.whole[size - 1] & part[:-1][: len(self.whole[size - 1])] & part[1:][: len(self.whole[size - 1])]
+        return self.whole[size - 1] & part[:-1] & part[1:]
 
 
 def _counted(choose: Callable[[_Phrases, int], np.ndarray], sizes: range) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(code, n)`` for the phrases of these sizes that are chosen, summed over a batch."""
+    """``(code, n, doc)`` for the phrases of these sizes that are chosen, summed over what a task holds at a time.
+
+    ``doc`` is a document that has the phrase.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def flush() -> pa.RecordBatch:
+        codes, docs = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(codes)), bool), codes[1:] != codes[:-1])))
+        n = np.diff(np.append(first, len(codes)))
+        return pa.RecordBatch.from_pydict({"code": codes[first].view(np.int64), "n": n, "doc": docs[order[first]]})
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
+        for batch in slices(batches):
             phrases = _Phrases(batch)
-            codes, n = np.unique(np.concatenate([phrases.codes[size - 1][choose(phrases, size)] for size in sizes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+            for size in sizes:
+                at = np.flatnonzero(choose(phrases, size))
+                held.append((phrases.codes[size - 1][at], phrases.doc[at]))
+            if sum(len(codes) for codes, _ in held) > HELD_PHRASES:
+                yield flush()
+        if held:
+            yield flush()
 
     return of
 
 
-def _spelled(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(lang, phrase, size, n)`` for the frequent phrases, summed over a batch; without a phrase, the number of words."""
+def _spelled(frequent: np.ndarray, places: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``(code, lang, phrase, size, n)``: the text of frequent phrases, where they stand in the document that was noted for them.
+
+    Rows without a code hold the number of words of a language.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            phrases, langs = _Phrases(batch), batch.column("lang")
-            found, owner = phrases.words, owners(phrases.words)
-            names = langs.dictionary_encode()
-            uses = np.bincount(names.indices.to_numpy()[owner], minlength=len(names.dictionary))
-            yield pa.RecordBatch.from_pydict({"lang": names.dictionary, "phrase": pa.nulls(len(uses), pa.string()), "size": np.zeros(len(uses), np.int32), "n": uses})
+        for batch in slices(batches):
+            phrases, names = _Phrases(batch), batch.column("lang").dictionary_encode()
+            found, langs = phrases.words, names.indices.to_numpy()[phrases.owner]
+            uses = np.bincount(langs, minlength=len(names.dictionary))
+            yield pa.RecordBatch.from_pydict({"code": pa.nulls(len(uses), pa.int64()), "lang": names.dictionary, "phrase": pa.nulls(len(uses), pa.string()), "size": np.zeros(len(uses), np.int32), "n": uses})
             for size in range(1, MOST_WORDS + 1):
                 codes = phrases.codes[size - 1]
-                at = np.flatnonzero(phrases.whole[size - 1] & may_have(frequent, codes))
-                _, first, n = np.unique(codes[at], return_index=True, return_counts=True)
-                start, end = found.start[at[first]], found.end[at[first] + size - 1]
-                data = _LOWER[found.data[ragged(start, end - start)]]
-                offsets = np.concatenate(([0], np.cumsum(end - start)))
-                texts = pa.LargeStringArray.from_buffers(len(n), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
-                yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(owner[at[first]])), "phrase": texts, "size": np.full(len(n), size, np.int32), "n": n})
+                noted = codes ^ phrases.doc[: len(codes)].view(np.uint64)
+                at = np.flatnonzero(phrases.whole[size - 1] & may_have(frequent, codes) & may_have(places, noted))
+                codes, first = np.unique(codes[at], return_index=True)
+                at = at[first]
+                start, end = found.start[at], found.end[at + size - 1]
+                data, offsets = _LOWER[found.data[ragged(start, end - start)]], np.concatenate(([0], np.cumsum(end - start)))
+                texts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+                yield pa.RecordBatch.from_pydict({"code": codes.view(np.int64), "lang": names.dictionary.take(pa.array(langs[at])), "phrase": texts, "size": np.full(len(at), size, np.int32), "n": np.zeros(len(at), np.int64)})
 
     return of
 
@@ -119,19 +125,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     One row per language has no phrase, size 0, and the number of its words.
     """
     lang = F.coalesce(F.col("lang"), F.lit(UNKNOWN))
-    texts = docs.where("text is not null").select("text", lang.alias("lang"), F.xxhash64(lang).alias("language"), "doc_id")
+    texts = docs.where("text is not null").select("text", lang.alias("lang"), F.xxhash64(lang).alias("language"), id_or_sentinel().alias("doc_id"))
     work = WorkTables(docs.sparkSession, "phrase-counts")
 
     def counts(rows: DataFrame, choose: Callable[[_Phrases, int], np.ndarray], sizes: range, floor: int) -> DataFrame:
-        parts = rows.select("text", "language").mapInArrow(_counted(choose, sizes), "code long, n long")
-        return work.store(parts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= floor).select("code"))
+        parts = rows.select("text", "language", "doc_id").mapInArrow(_counted(choose, sizes), "code long, n long, doc long")
+        return work.store(parts.groupBy("code").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= floor))
 
     # In the sample, half the share that it should hold of a frequent phrase is enough.
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
     known = counts(sample, lambda phrases, size: phrases.whole[size - 1], range(1, MOST_WORDS), max(2, least // SAMPLE // 2))
-    before, proposed = None, code_filter(known)
+    before, proposed = None, code_filter(known.select("code"))
     frequent = None
-    while True:
+    while before is None or (before != proposed).any():
 
         def border(phrases: _Phrases, size: int, before: np.ndarray | None = before, proposed: np.ndarray = proposed) -> np.ndarray:
             if size == 1:
@@ -141,14 +147,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
         found = counts(texts, border, range(1 if before is None else 2, MOST_WORDS + 1), least)
         frequent = found if frequent is None else frequent.unionAll(found)
-        parts = found.where(F.col("code").bitwiseAND(3) < MOST_WORDS - 1)
+        parts = found.where(F.col("code").bitwiseAND(3) < MOST_WORDS - 1).select("code")
         before, proposed = proposed, proposed | code_filter(parts)
-        if (before == proposed).all():
-            break
-    spelled = texts.select("text", "lang", "language").mapInArrow(_spelled(code_filter(frequent)), "lang string, phrase string, size int, n long")
+    places = code_filter(frequent.select(F.col("code").bitwiseXOR(F.col("doc")).alias("code")))
+    spelled = work.store(texts.mapInArrow(_spelled(code_filter(frequent.select("code")), places), "code long, lang string, phrase string, size int, n long"))
     one_blank = F.when(F.col("size") > 1, F.regexp_replace("phrase", "[ \t]+", " ")).otherwise(F.col("phrase"))
-    exact = spelled.withColumn("phrase", one_blank).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    out = stored(exact.where((F.col("n") >= least) | (F.col("size") == 0)), "frequent-phrases")
+    named = spelled.where("size > 0").groupBy("code").agg(F.min(F.struct("lang", one_blank.alias("phrase"), "size")).alias("text"))
+    phrases = named.join(frequent.select("code", "n"), "code").select("text.*", "n")
+    words_in = spelled.where("size = 0").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    out = stored(phrases.unionAll(words_in), "frequent-phrases")
     work.discard(keep=0)
     return out
 
