@@ -10,29 +10,26 @@ bounds far below the distances, and a large factor misses little. Near a subspac
 the bounds are close, and it misses much. So each search tries factors on a sample of its queries,
 and takes the largest that finds ``LEAST_RECALL`` of what factor 1 finds.
 
-Every block of queries meets every shard in a task of its own, so neither side is ever whole in
-one place. On vectors scaled to length 1, nearest by distance is nearest by cosine.
+A shard's tree is built once, and all queries pass through it. On vectors scaled to length 1, nearest by distance is nearest by cosine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlog.llm.frames import id_or_sentinel
+from adlog.llm.vector_shards import search_shards
 
 FACTOR = 5.0
 LEAST_RECALL = 0.95
 TRIAL_QUERIES = 128
 SHARD_ROWS = 16_384
-QUERY_ROWS = 8_192
 LEAF_ROWS = 128
-SPARE = 3
+# Cosines of the same two directions differ beyond these digits, by the vectors' lengths.
+DIGITS = 13
 
 
 class Tree(NamedTuple):
@@ -98,22 +95,24 @@ def _bounds(tree: Tree, units: np.ndarray, queries: np.ndarray) -> np.ndarray:
 
 
 def nearest_rows(tree: Tree, units: np.ndarray, queries: np.ndarray, k: int, factor: float = FACTOR) -> np.ndarray:
-    """For each query the ``k`` nearest rows found, in no order; -1 where there are fewer."""
+    """For each query the ``k`` nearest rows found, nearest first and of equals the first ones; -1 where there are fewer."""
     bounds = _bounds(tree, units, queries)
-    rows, away = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
+    rows, cosines = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
 
     def visit(leaf: int, who: np.ndarray) -> None:
         own = tree.order[tree.leaf_start[leaf] : tree.leaf_start[leaf + 1]]
-        both = np.concatenate((away[who], _distances(queries[who], units[own])), 1)
+        both = np.concatenate((cosines[who], np.round(queries[who] @ units[own].T, DIGITS)), 1)
         named = np.concatenate((rows[who], np.broadcast_to(own, (len(who), len(own)))), 1)
-        best = np.argpartition(both, k - 1, 1)[:, :k]
-        away[who], rows[who] = np.take_along_axis(both, best, 1), np.take_along_axis(named, best, 1)
+        best = np.lexsort((named, -both))[:, :k]
+        cosines[who], rows[who] = np.take_along_axis(both, best, 1), np.take_along_axis(named, best, 1)
 
     first = bounds.argmin(1)
     for leaf in np.unique(first):
         visit(leaf, np.flatnonzero(first == leaf))
     for leaf in range(bounds.shape[1]):
-        who = np.flatnonzero((bounds[:, leaf] * factor <= away.max(1)) & (first != leaf))
+        # Close to 0, a distance is only known to about half the digits of a cosine.
+        farthest = np.sqrt(np.maximum(0, 2 - 2 * cosines[:, -1])) + 1e-6
+        who = np.flatnonzero((bounds[:, leaf] * factor <= farthest) & (first != leaf))
         if len(who):
             visit(leaf, who)
     return rows
@@ -131,49 +130,51 @@ def fitting_factor(tree: Tree, units: np.ndarray, queries: np.ndarray, k: int) -
     return 1.0
 
 
-def _search(k: int, factor: float | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The ``k`` nearest vectors of one shard for one block of queries."""
-
-    def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = table.column("id").to_numpy()
-        vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        return ids, vectors, np.sqrt((vectors**2).sum(1))
-
-    def of(shard: pa.Table, block: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not shard.num_rows or not block.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids, vectors, length = arrays(shard)
-        query_ids, queries, query_length = arrays(block)
-        # Equal vectors are one row of the tree; of their ids, no query needs more than the k + 1 smallest.
-        order = np.argsort(ids, kind="stable")
-        _, first, same = np.unique(vectors[order].view(np.dtype((np.void, vectors.shape[1] * 8))).ravel(), return_index=True, return_inverse=True)
-        by_vector = order[np.argsort(same, kind="stable")]
-        start = np.concatenate(([0], np.cumsum(np.bincount(same))))
-        distinct = order[first]
-        units = vectors[distinct] / length[distinct, None]
-        tree, found = build(units), []
-        by_id = np.argsort(query_ids)
-        used = factor or fitting_factor(tree, units, queries[by_id] / query_length[by_id, None], k + 1 + SPARE)
-        for at in range(0, len(queries), 512):
-            part = slice(at, at + 512)
-            near = nearest_rows(tree, units, queries[part] / query_length[part, None], k + 1 + SPARE, used)
-            query, column = np.nonzero(near >= 0)
-            row = near[query, column]
-            number = np.minimum(start[row + 1] - start[row], k + 1)
-            own = by_vector[np.repeat(start[row], number) + np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)]
-            query = np.repeat(query, number) + at
-            score = (vectors[own] * queries[query]).sum(1) / (length[own] * query_length[query])
-            other = ids[own] != query_ids[query]
-            query, own, score = query[other], own[other], score[other]
-            best = np.lexsort((ids[own], -score, query))
-            query = query[best]
-            rank = np.arange(len(query)) - np.searchsorted(query, query)
-            best = best[rank < k]
-            found.append((query_ids[query[rank < k]], ids[own[best]], score[best]))
-        return pa.table(dict(zip(names, (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
-
-    return of
+class Shard(NamedTuple):
+    """The different vectors of a shard in order of their smallest ids, their tree, and all ids.
+
+    Ids of equal vectors stand together in ascending order, vector ``i`` having ``ids[first[i]:first[i + 1]]``.
+    """
+
+    vectors: np.ndarray
+    units: np.ndarray
+    tree: Tree
+    ids: np.ndarray
+    first: np.ndarray
+
+
+def _shard(ids: np.ndarray, vectors: np.ndarray) -> Shard:
+    """``ids`` are in ascending order."""
+    wide = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * vectors.itemsize))).ravel()
+    _, at, same = np.unique(wide, return_index=True, return_inverse=True)
+    order = np.argsort(at)
+    place = np.argsort(order)[same]
+    distinct = vectors[at[order]]
+    units = distinct / np.linalg.norm(distinct, axis=1)[:, None]
+    return Shard(distinct, units, build(units), ids[np.argsort(place, kind="stable")], np.concatenate(([0], np.cumsum(np.bincount(place)))))
+
+
+def _search(k: int, factor: float | None, shard: Shard, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and cosines of the ``k`` nearest vectors of the shard for each query, other than itself."""
+    length = np.linalg.norm(queries, axis=1)
+    asked = queries / length[:, None]
+    used, found = factor or fitting_factor(shard.tree, shard.units, asked, k + 1), []
+    for at in range(0, len(queries), 512):
+        # Of the ids that share a vector, and of vectors equally near, no query needs more than the k + 1 smallest.
+        near = nearest_rows(shard.tree, shard.units, asked[at : at + 512], k + 1, used)
+        query, column = np.nonzero(near >= 0)
+        row = near[query, column]
+        number = np.minimum(shard.first[row + 1] - shard.first[row], k + 1)
+        own = np.repeat(shard.first[row], number) + np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        query, row, own = np.repeat(query, number) + at, np.repeat(row, number), shard.ids[own]
+        score = (shard.vectors[row] * queries[query]).sum(1) / (np.linalg.norm(shard.vectors[row], axis=1) * length[query])
+        other = own != ids[query]
+        query, own, score = query[other], own[other], score[other]
+        best = np.lexsort((own, -np.round(score, DIGITS), query))
+        rank = np.arange(len(best)) - np.searchsorted(query[best], query[best])
+        best = best[rank < k]
+        found.append((ids[query[best]], own[best], score[best]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def usable(vector: Column) -> Column:
@@ -187,16 +188,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float |
 
     Both tables have ``vec_id`` and ``embedding``; a vector with the query's own id is no candidate.
     Without a ``factor``, each search picks its own; factor 1 makes the result exact.
-    Equal scores go by the smaller id. Rows without id or usable vector take no part, and vectors
-    meet only queries of their length. Of query rows that share an id, the smallest vector counts.
+    Scores that agree in ``DIGITS`` digits are equal, and go by the smaller id. Rows without id or usable vector take no
+    part, and vectors meet only queries of their length. A vector row repeated exactly counts once; of query rows
+    that share an id, the smallest vector counts.
     """
-    ready = lambda df: df.where(F.col("vec_id").isNotNull()).select(id_or_sentinel("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector")).where(usable(F.col("vector"))).withColumn("size", F.size("vector"))
-    rows, asked = ready(vectors), ready(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector"))
-    shards, blocks = (max(1, -(-df.count() // most)) for df, most in ((vectors, SHARD_ROWS), (queries, QUERY_ROWS)))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = rows.withColumns({"shard": F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int"), "block": every(blocks)})
-    asked = asked.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "shard": every(shards)})
-    place = ["size", "shard", "block"]
-    found = rows.groupBy(*place).cogroup(asked.groupBy(*place)).applyInArrow(_search(k, factor), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    shards = max(1, -(-vectors.count() // SHARD_ROWS))
+    ready = lambda df: df.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+    asked = ready(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    found = search_shards(ready(vectors), asked, shards, _shard, lambda *given: _search(k, factor, *given), "double")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

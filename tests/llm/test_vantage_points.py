@@ -29,13 +29,23 @@ def by_hand(rows, queries, k):
 
 def test_factor_one_finds_the_same_as_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vantage_points, "SHARD_ROWS", 400)
-    monkeypatch.setattr(vantage_points, "QUERY_ROWS", 20)
     rows = made_up_vectors(1500)
     table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], VECTORS).repartition(3)
     got = sorted(tuple(r) for r in nearest(table, table.where("vec_id % 50 = 0"), factor=1).collect())
     assert got == by_hand(rows, range(0, 1500, 50), 5)
 
 
+def test_ties_go_to_the_smaller_ids(spark, monkeypatch):
+    monkeypatch.setattr(vantage_points, "SHARD_ROWS", 30)
+    monkeypatch.setattr(vantage_points, "LEAF_ROWS", 8)
+    apart = np.eye(40)
+    one_way = np.outer(np.random.default_rng(1).permutation(np.arange(1, 101)), [0.3, 0.1, 0.7])
+    for rows in (apart, one_way):
+        table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], VECTORS)
+        found = nearest(table, table.where("vec_id in (2, 39)"), factor=1).orderBy("query_id", "rank").collect()
+        assert [r.vec_id for r in found] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_recall_of_the_standard_factor():
     rows = made_up_vectors(8000, 64)
     units = np.unique(rows / np.linalg.norm(rows, axis=1)[:, None], axis=0).astype(np.float64)
