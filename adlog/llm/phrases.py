@@ -30,7 +30,8 @@ LEAST_SHARE = 80
 TOP = 2000
 SAMPLE = 8
 UNKNOWN = "und"
-HELD_PHRASES = 3_000_000
+HELD_PHRASES = 1_500_000
+SENT_ROWS = 100_000
 
 # A phrase never reaches over one of these signs or line ends.
 _ENDS = np.zeros(256, bool)
@@ -70,14 +71,15 @@ def _counted(choose: Callable[[_Phrases, int], np.ndarray], sizes: range) -> Cal
     """
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def flush() -> pa.RecordBatch:
+    def flush() -> Iterator[pa.RecordBatch]:
         codes, docs = (np.concatenate(x) for x in zip(*held, strict=True))
         held.clear()
         order = np.argsort(codes, kind="stable")
         codes = codes[order]
         first = np.flatnonzero(np.concatenate((np.ones(min(1, len(codes)), bool), codes[1:] != codes[:-1])))
         n = np.diff(np.append(first, len(codes)))
-        return pa.RecordBatch.from_pydict({"code": codes[first].view(np.int64), "n": n, "doc": docs[order[first]]})
+        summed = pa.RecordBatch.from_pydict({"code": codes[first].view(np.int64), "n": n, "doc": docs[order[first]]})
+        yield from (summed.slice(at, SENT_ROWS) for at in range(0, summed.num_rows, SENT_ROWS))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -86,9 +88,9 @@ def _counted(choose: Callable[[_Phrases, int], np.ndarray], sizes: range) -> Cal
                 at = np.flatnonzero(choose(phrases, size))
                 held.append((phrases.codes[size - 1][at], phrases.doc[at]))
             if sum(len(codes) for codes, _ in held) > HELD_PHRASES:
-                yield flush()
+                yield from flush()
         if held:
-            yield flush()
+            yield from flush()
 
     return of
 
