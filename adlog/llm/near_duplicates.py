@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlog.llm.frames import NO_ID, id_or_sentinel, stored, unused
-from adlog.llm.text import SLICE_TEXTS, mix, owners, slices, whole_windows, window_codes, word_codes, words
+from adlog.llm.text import SLICE_TEXTS, mix, owners, ragged, slices, whole_windows, window_codes, word_codes, words
 from adlog.operators.linking import component_parents
 
 SHINGLE = 5
@@ -143,13 +143,27 @@ def _hub_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grown_groups(codes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the index of the first set of its group, links confirmed by exact counts."""
+    """For each set the index of the first set of its group, links confirmed by exact counts.
+
+    Two sets that are similar enough share one of the rarest shingles of each, if so many are taken that the rest
+    is smaller than what they must share. So a set is compared with those that have one of its rarest, or with all
+    of about its size if these are fewer.
+    """
     size = np.diff(first)
-    _, codes = np.unique(codes, return_inverse=True)
+    _, codes, uses = np.unique(codes, return_inverse=True, return_counts=True)
+    rarity = np.empty(len(uses), np.int64)
+    rarity[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+    codes = rarity[codes]
     order = np.argsort(size, kind="stable")
-    codes = np.concatenate([codes[first[i] : first[i + 1]] for i in order])
+    codes = np.concatenate([np.sort(codes[first[i] : first[i + 1]]) for i in order])
     size, starts = size[order], np.concatenate(([0], np.cumsum(size[order])))
-    group, present = np.full(len(size), -1), np.zeros(int(codes.max()) + 1, bool)
+    rarest = size + (-size * percent) // 100 + 1
+    owner = np.repeat(np.arange(len(size)), rarest)
+    listed = codes[ragged(starts[:-1], rarest)]
+    having = owner[np.argsort(listed, kind="stable")]
+    list_size = np.bincount(listed, minlength=len(uses))
+    list_start = np.cumsum(list_size) - list_size
+    group, present = np.full(len(size), -1), np.zeros(len(uses), bool)
     for seed in range(len(size)):
         if group[seed] >= 0:
             continue
@@ -164,6 +178,12 @@ def _grown_groups(codes: np.ndarray, first: np.ndarray, percent: int) -> np.ndar
             if not len(free):
                 continue
             own = codes[starts[at] : starts[at + 1]]
+            rare = own[: rarest[at]]
+            if list_size[rare].sum() < len(free):
+                free = np.unique(having[ragged(list_start[rare], list_size[rare])])
+                free = free[(free >= low) & (free < high) & (group[free] < 0)]
+                if not len(free):
+                    continue
             present[own] = True
             if len(free) * 2 > high - low:
                 shared = np.add.reduceat(present[codes[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)[free - low]

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlog.llm.frames import code_filter, id_or_sentinel, may_have, stored
-from adlog.llm.text import joined_codes, owners, slices, word_codes, words
-from adlog.llm.tokens import ragged
+from adlog.llm.text import joined_codes, owners, ragged, slices, word_codes, words
 from adlog.sources.workspace import WorkTables
 
 MOST_WORDS = 4

@@ -13,9 +13,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adlog.llm.text import slices, span_codes, text_bytes
+from adlog.llm.text import ragged, slices, span_codes, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -44,19 +45,13 @@ def vocabulary_text(path: str | None = None) -> str:
 def _loaded(vocabulary: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and how many bytes each id stands for."""
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    tokenizer.encode_special_tokens = True  # whole texts with their strings don't get here
     width = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
         width[i] = len(token)
     return tokenizer, width
 
 
-def ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The indices ``first[i], first[i] + 1, ...`` (``size[i]`` of them) of every ``i``, in one array."""
-    ends = np.cumsum(size)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - size), size)
-
-
 class _Recent:
     """The ids of pieces met lately, by hash. A new piece takes the place of an older one with its slot."""
 
@@ -137,8 +132,30 @@ def _piece_ids(data: np.ndarray, size: np.ndarray, vocabulary: str) -> tuple[np.
     return ids, start, count
 
 
+@lru_cache(2)
+def _unsplit(vocabulary: str) -> tuple[Tokenizer, list[str]]:
+    """The tokenizer as it is, and the strings for which it has an id of their own wherever they stand."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return tokenizer, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 def encode(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and where each text's begin; every text ends with ``END_ID``."""
+    tokenizer, marks = _unsplit(vocabulary)
+    marked = np.zeros(len(texts), bool)
+    for mark in marks:
+        marked |= pc.match_substring(texts, mark).fill_null(False).to_numpy(zero_copy_only=False)
+    if not marked.any():
+        return _encode(texts, vocabulary)
+    ids, first = _encode(pc.if_else(pa.array(marked), pa.scalar("", texts.type), texts), vocabulary)
+    parts = np.split(ids, first[1:-1])
+    for i in np.flatnonzero(marked):
+        parts[i] = np.array([*tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, END_ID], np.uint32)
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
+def _encode(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`encode`, for texts without strings that have an id of their own."""
     data, offsets = text_bytes(texts)
     at = _pieces(data, offsets)
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])

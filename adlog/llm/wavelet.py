@@ -23,8 +23,9 @@ class WaveletMatrix:
         self.length = length
 
     @classmethod
-    def of(cls, ids: np.ndarray, digits: int = 16) -> WaveletMatrix:
-        """The matrix of these ids, which must lie below ``2 ** digits``."""
+    def of(cls, ids: np.ndarray) -> WaveletMatrix:
+        """The matrix of these ids, with as many planes as the largest has digits."""
+        digits = max(1, int(ids.max(initial=0)).bit_length())
         rest = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         planes = np.zeros((digits, -(-len(ids) // 8)), np.uint8)
         for row, digit in enumerate(reversed(range(digits))):

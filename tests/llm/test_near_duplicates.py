@@ -1,10 +1,13 @@
 """Near-duplicate groups against all pairs compared."""
 
 import random
+import time
 from itertools import combinations
 
+import numpy as np
+
 from adlog.llm import near_duplicates
-from adlog.llm.near_duplicates import first_of_each_group, near_duplicate_groups
+from adlog.llm.near_duplicates import _grown_groups, first_of_each_group, near_duplicate_groups
 
 
 def by_hand(rows, length=5):
@@ -54,3 +57,17 @@ def test_odd_rows(documents):
     assert got == [(0, 26, None), (5, 1, None), (5, 27, None), (7, 1, None), (8, 0, 8), (8, 0, 8)]
     assert near_duplicate_groups(documents([])).count() == 0
     assert sorted(r.doc_id or 0 for r in first_of_each_group(documents(rows)).collect()) == [0, 8, 8]
+
+
+def test_texts_made_from_one_template_are_told_apart_quickly():
+    """40,000 sets that share 14 of 20 shingles, and some true copies among them."""
+    count = 40_000
+    own = np.arange(count * 6, dtype=np.uint64).reshape(count, 6) + np.uint64(100)
+    sets = np.concatenate((np.tile(np.arange(14, dtype=np.uint64), (count, 1)), own), 1)
+    sets[1::100, :19] = sets[::100, :19]
+    began = time.monotonic()
+    root = _grown_groups(sets.ravel(), np.arange(count + 1) * 20, 80)
+    assert time.monotonic() - began < 60
+    expected = np.arange(count)
+    expected[1::100] = expected[::100]
+    assert (root == expected).all()

@@ -24,7 +24,6 @@ def made_up_texts(seed, count):
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_str(vocabulary_text())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -86,3 +85,9 @@ def test_wavelet_matrix_reads_counts_and_finds():
             assert matrix.find(int(ids[at]), places.index(at)) == at
         assert matrix.count(70000) == matrix.count(7) == 0
         assert matrix.find(7) == -1
+
+
+def test_ids_of_large_vocabularies_survive():
+    ids = np.array([0, 70_000, 65_535, 3, 2**31, 70_000], np.uint32)
+    matrix = WaveletMatrix.of(ids)
+    assert WaveletMatrix.from_bytes(matrix.to_bytes(), len(ids)).ids().tolist() == ids.tolist()
