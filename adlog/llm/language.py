@@ -5,7 +5,8 @@ triples predicts it, and the language whose codeword fits the predictions best i
 each bit weighted by how well its classifier knows that language. So one weak classifier does
 not decide alone, and a text that fits two codewords about equally is flagged.
 
-Training takes a sample (``ROWS_PER_LANGUAGE`` of each language at most, by a hash of their ids).
+Training takes a sample by a hash of the ids: of each language ``ROWS_PER_LANGUAGE`` at most, and
+``MOST_ROWS`` of all, shared evenly, so that many languages need no more memory.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from adlog.llm.frames import with_text_columns
 from adlog.llm.text import slices, text_bytes, text_sums
 
 ROWS_PER_LANGUAGE = 500
+MOST_ROWS = 4000
 KINDS = 4096
 RIDGE = 0.01
 CLEAR = 0.2
@@ -67,7 +69,12 @@ def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     folded = _FOLDED[data]
     before = np.concatenate((np.full(2, 32, np.uint32), folded))
-    code = (before[:-2] * np.uint32(2654435761) + before[1:-1]) * np.uint32(2246822519) + folded
+    second, last = before[:-2].copy(), before[1:-1].copy()
+    # Blanks stand before a text, whatever its neighbour in the batch ends with.
+    start = offsets[:-1][offsets[:-1] < len(data)]
+    second[start] = last[start] = 32
+    second[start[start + 1 < len(data)] + 1] = 32
+    code = (second * np.uint32(2654435761) + last) * np.uint32(2246822519) + folded
     return (code * np.uint32(3266489917) >> np.uint32(32 - KINDS.bit_length() + 1)).astype(np.int64), offsets
 
 
@@ -81,6 +88,7 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Codes:
     """Learns the languages of ``docs`` (``doc_id``, ``text``, ``lang``); rows without text or language are left out."""
     known = docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    rows = max(1, min(rows, MOST_ROWS // max(1, known.select("lang").distinct().count())))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows)
     chosen = known.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", F.col("lang").alias("label")).distinct()), "doc_id")
