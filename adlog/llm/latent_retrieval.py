@@ -9,6 +9,9 @@
    nearby covers ``COPIED`` of the item's words, or ``REWORDED`` of them and the item's answer stands
    there too. In longer stretches, frequent words alone would reach that by chance.
 
+Items of fewer than ``SHORT`` words drown in such passages, and a few common words are soon found in order. They are
+compared with shorter passages, and must stand there word for word.
+
 A benchmark is worked off in blocks of ``ITEMS``, so what tasks receive does not grow with it.
 """
 
@@ -30,6 +33,9 @@ from adlog.llm.text import Words, bare_words, owners, slices
 DIMENSIONS = 64
 STEP = 16
 LEAST_COSINE = 0.65
+SHORT = 15
+SHORT_STEP = 4
+SHORT_COSINE = 0.3
 COPIED = 0.8
 REWORDED = 0.6
 ANSWER_WORDS = 5
@@ -94,11 +100,11 @@ def _pieces(lengths: list[int]) -> np.ndarray:
     return np.array(rows, int).reshape(-1, 3)
 
 
-def _steps(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The step of ``STEP`` words that each word lies in, numbered over all texts, and each text's first step."""
-    first = np.concatenate(([0], np.cumsum(-(-found.counts // STEP))))
+def _steps(found: Words, length: int = STEP) -> tuple[np.ndarray, np.ndarray]:
+    """The step of ``length`` words that each word lies in, numbered over all texts, and each text's first step."""
+    first = np.concatenate(([0], np.cumsum(-(-found.counts // length))))
     inside = np.arange(len(found.start)) - np.repeat(found.first[:-1], found.counts)
-    return first[owners(found)] + inside // STEP, first
+    return first[owners(found)] + inside // length, first
 
 
 class _Table:
@@ -217,24 +223,38 @@ def _share(item: np.ndarray, answer: np.ndarray, part: np.ndarray) -> float:
     return share if share >= COPIED or share >= REWORDED and _stands_in(answer, part) else 0.0
 
 
+def _alike(found: Words, number: np.ndarray, latent: Latent, pieces: np.ndarray, length: int, steps: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """``(text, first word, piece)`` for every passage, ``steps`` steps of ``length`` words, and piece that reach the cosine ``least``."""
+    step, first = _steps(found, length)
+    own = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    single = _Table(step, number, len(own), latent.frequent, len(latent.places)).times(latent.places)
+    places = single.copy()
+    for more in range(1, min(steps, len(own))):
+        places[:-more] += np.where((own[more:] == own[:-more])[:, None], single[more:], 0)
+    at, piece = np.nonzero(_scaled(places) @ latent.pieces[pieces].T >= least)
+    begin = found.first[own[at]] + (at - first[own[at]]) * length
+    yield from zip(own[at].tolist(), begin.tolist(), pieces[piece].tolist(), strict=True)
+
+
 def _matches(texts: pa.Array, items: Items, latent: Latent) -> dict[int, dict[int, float]]:
     """For each text with items in it, these items and the share of their words that it has."""
     found, codes = bare_words(texts)
-    number, (step, first) = items.numbers(codes), _steps(found)
-    steps = int(first[-1])
-    if not steps or not len(items.words):
+    number = items.numbers(codes)
+    if not len(number) or not len(items.words):
         return {}
-    # A passage is a step and the next one of its text.
-    places = np.append(_Table(step, number, steps, latent.frequent, len(items.words)).times(latent.places), np.zeros((1, latent.places.shape[1]), np.float32), 0)
-    places[:-1] += np.where(np.isin(np.arange(1, steps + 1), first)[:, None], 0, places[1:])
-    at, piece = np.nonzero(_scaled(places[:-1]) @ latent.pieces.T >= LEAST_COSINE)
     out: dict[int, dict[int, float]] = {}
-    text = np.searchsorted(first, at, "right") - 1
-    for t, (i, a, b), s in zip(text.tolist(), items.pieces[piece].tolist(), at.tolist(), strict=True):
+    lengths = np.array([len(x) for x in items.texts])[items.pieces[:, 0]]
+    short, others = np.flatnonzero((lengths < SHORT) & (lengths > 0)), np.flatnonzero(lengths >= SHORT)
+    if len(short):
+        for t, begin, piece in _alike(found, number, latent, short, SHORT_STEP, SHORT // SHORT_STEP + 2, SHORT_COSINE):
+            i = int(items.pieces[piece, 0])
+            if i not in out.get(t, {}) and _stands_in(items.texts[i], number[begin : min(found.first[t + 1], begin + SHORT + 2 * SHORT_STEP)]):
+                out.setdefault(t, {})[i] = 1.0
+    for t, begin, piece in _alike(found, number, latent, others, STEP, 2, LEAST_COSINE):
+        i, a, b = items.pieces[piece].tolist()
         if out.get(t, {}).get(i, 0) >= COPIED:
             continue
         words = items.texts[i]
-        begin = found.first[t] + (s - first[t]) * STEP
         # The piece may begin or end anywhere in the passage; words put in or left out move the rest of the item.
         spare = (len(words) - (b - a)) // 4
         near = number[max(found.first[t], begin - b - spare) : min(found.first[t + 1], begin + 2 * STEP + len(words) - a + spare)]

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlog.llm.frames import id_or_sentinel, stored, unused
 from adlog.llm.text import _power_tables, mix, slices, text_bytes, whole_windows, window_codes, word_codes, words
@@ -238,8 +239,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     gone = settled.unionByName(later).where(F.col("state") == _GONE)
     whole = docs.select(id_or_sentinel().alias("id"), "text", F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text")).alias(rest))
     joined = _with_spans(whole, gone, "left")
-    row_type = dict(joined.dtypes)[rest]
-    kept = joined.mapInArrow(_kept_texts, f"id long, `{rest}` {row_type}, kept string, total long, gone long")
+    schema = StructType([joined.schema["id"], joined.schema[rest]]).add("kept", "string").add("total", "long").add("gone", "long")
+    kept = joined.mapInArrow(_kept_texts, schema)
     own = [F.col("kept").alias(x) if x == "text" else F.col(f"`{rest}`.`{x}`").alias(x) for x in docs.columns]
     made = {"n_words": "total", "n_removed": "gone"}
     return kept.select(*(c for c, x in zip(own, docs.columns, strict=True) if x.lower() not in made), *(F.col(v).alias(k) for k, v in made.items()))

@@ -68,3 +68,24 @@ def test_common_words_against_the_table_method():
         for i, j in product(range(len(a)), range(len(b))):
             best[i + 1, j + 1] = best[i, j] + 1 if a[i] == b[j] else max(best[i, j + 1], best[i + 1, j])
         assert common_words(a, b) == best[-1, -1]
+
+
+def test_short_items_are_found_word_for_word(documents):
+    """Copies of items with 5 to 14 words in ordinary texts, and none in texts without them."""
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 2) for i in range(3000)]
+    text = lambda k: draw.choices(words, weights, k=k)
+    items = [(i, " ".join(text(5 + i % 10))) for i in range(100)]
+    rows = []
+    for i, item in items:
+        own = text(200)
+        place = draw.randint(0, 200)
+        rows.append((i, " ".join([*own[:place], item, *own[place:]])))
+    rows += [(1000 + i, " ".join(text(200))) for i in range(400)]
+    docs = documents(rows)
+    benchmark = docs.sparkSession.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, x.item_id) for r in with_leaks(docs, benchmark).collect() for x in r.leaks}
+    standing = {(d, i) for d, t in rows for i, item in items if f" {item} " in f" {t} "}
+    assert found <= standing
+    assert len(found) >= 0.95 * len(standing) >= 95
