@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlog.llm import quality
-from adlog.llm.frames import stored
+from adlog.llm.frames import stored, unused
 from adlog.llm.latent_retrieval import without_leaks
 from adlog.llm.near_duplicates import first_of_each_group
 from adlog.llm.packing import pack
@@ -20,25 +20,32 @@ LEAST_QUALITY = 0.3
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is probably good, judged by boosted trees that learn from all labels."""
+    """Documents whose text is probably good, judged by boosted trees that learn from all labels; null texts count as empty."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.with_quality(docs, quality.fit(docs, labels), "quality_score")
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    score = unused(docs, "quality_score")
+    return quality.with_quality(docs, quality.fit(docs, labels), score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; null and empty texts all stay."""
     return first_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that stand earlier in the corpus; ``n_chars`` follows the text."""
-    cut = remove_repeats(docs).select(docs.columns)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    """Documents without passages that stand earlier in the corpus; ``n_chars`` follows the text.
+
+    Null texts become empty. Counts of the user's own that are named like those of the removal stay as they are.
+    """
+    rest = unused(docs, "own")
+    own = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x not in ("doc_id", "text")), F.lit(0).alias("_"))
+    cut = remove_repeats(docs.select("doc_id", "text", own.alias(rest)))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    column = lambda x: F.col(x) if x in ("doc_id", "text") else n_chars if x == "n_chars" else F.col(f"{rest}.`{x}`").alias(x)
+    return cut.select(*map(column, docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, copied or reworded."""
+    """Documents that hold no benchmark item, copied or reworded; null and empty texts hold none."""
     return without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
