@@ -76,6 +76,11 @@ def identifiable() -> Column:
     return cond
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A SHA-256 of the row's values: equal rows share it, different ones (NULL and '' included) don't."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def row_key(columns: list[str]) -> Column:
     """A stable key that depends only on the row's values.
 
@@ -83,7 +88,4 @@ def row_key(columns: list[str]) -> Column:
     JSON omits NULL fields) get different ones, on every run and every task
     retry, unlike a random or position-based id.
     """
-    return F.concat(
-        F.lit(ANONYMOUS_PREFIX),
-        F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256),
-    )
+    return F.concat(F.lit(ANONYMOUS_PREFIX), row_digest(columns))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adlog.operators import funnel as fn
 from adlog.operators import regions
 from adlog.plans import tables
+from adlog.sources.deliveries import take_delivery
 from adlog.sources.log import ingest, lines_to_log, read_lines, short_lines
 from adlog.sources.sinks import write_text_by
 from adlog.sources.workspace import check_absent, checkpoint, fresh_folder
@@ -28,6 +29,11 @@ def ingest_job(spark: SparkSession, lines_path: str, out_path: str, longitude_na
     return ingest(spark, lines_path, out_path, longitude_name=longitude_name)
 
 
+def take_delivery_job(spark: SparkSession, lines_path: str, store: str) -> DataFrame:
+    """Adds a delivery of raw lines to the log kept by day at ``store``; lines sent before don't count again."""
+    return take_delivery(lines_to_log(spark, lines_path), store)
+
+
 def short_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines with fewer than 85 fields, kept apart from the typed log."""
     return short_lines(tables.log_lines(spark, data_dir))
