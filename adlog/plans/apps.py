@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlog.operators import apps as ops
+from adlog.operators.similar_apps import similar_apps as find_similar_apps
 from adlog.plans import tables
 from adlog.sources.dictionary import publish_apps, read_apps, read_snapshot, update_snapshot
 from adlog.sources.log import lines_to_log, read_log
@@ -125,3 +126,8 @@ def app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_user_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per app id."""
     return ops.app_user_counts(tables.log(spark, data_dir), approx=True)
+
+
+def similar_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each app the ten apps whose users overlap most with its own."""
+    return find_similar_apps(tables.log(spark, data_dir))
