@@ -17,6 +17,7 @@ from adlog.operators import identity as ident
 from adlog.operators import tags
 from adlog.operators.linking import linked_devices as link_devices
 from adlog.operators.lookalikes import lookalikes
+from adlog.operators.segments import assign_segments, find_segments
 from adlog.plans import tables
 from adlog.sources.dictionary import read_apps, read_apps_text
 from adlog.sources.log import ingest, read_log
@@ -178,6 +179,16 @@ def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes(user_tags(spark, data_dir), clickers)
 
 
+def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users in up to ten segments with similar tags, whose centres are stored."""
+    return find_segments(user_tags(spark, data_dir), fresh_folder(spark, "segment-centres"))
+
+
+def assign_segments_job(spark: SparkSession, data_dir: str, centres_path: str) -> DataFrame:
+    """The segments of a later log's users, by the centres that an earlier run stored."""
+    return assign_segments(user_tags(spark, data_dir), centres_path)
+
+
 def family_tags(family: str):
     """A job computing the per-user weights of one tag family."""
 
