@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from adlog.llm import phrases
@@ -57,3 +60,16 @@ def test_same_as_counting_every_phrase(spark, monkeypatch, sample):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+def test_counting_takes_little_memory():
+    """A task's memory depends neither on its number of texts nor on how many phrases they have."""
+    texts = [" ".join(f"w{doc}x{i}" for i in range(1500)) for doc in range(600)]
+    ids = np.arange(len(texts))
+    batch = pa.RecordBatch.from_pydict({"text": texts, "language": ids * 0, "doc_id": ids})
+    count = phrases._counted(lambda found, size: found.whole[size - 1], range(1, 5))
+    tracemalloc.start()
+    n = sum(part.num_rows for part in count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 600 * (4 * 1500 - 6)
+    assert peak < 80e6, peak
