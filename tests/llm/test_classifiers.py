@@ -116,8 +116,7 @@ def test_rare_insults_are_found(spark):
     assert np.mean(clean) <= 0.01
 
 
-def test_ratios_are_those_of_two_kneser_ney_models(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "LEAST_RATIO", 1)
+def test_ratios_are_those_of_two_kneser_ney_models(spark):
     draw = random.Random(9)
     texts = [(" ".join(draw.choices("abcde" if i % 3 else "bcdef", k=12)), int(i % 3 == 0)) for i in range(40)]
     table = spark.createDataFrame(texts, "text string, toxic int").repartition(4)
@@ -131,17 +130,31 @@ def test_ratios_are_those_of_two_kneser_ney_models(spark, monkeypatch):
         own, d = pairs[kind], toxicity.DISCOUNT
         every = pairs[0] | pairs[1]
         if before is None:
-            uses, total = sum(n for (_, w), n in own.items() if w == word), own.total()
+            uses, total = sum(w == word for _, w in own), len(own)
             lower, others = sum(w == word for _, w in every) / len(every), len({w for _, w in own})
         else:
             uses, total = own[before, word], sum(n for (b, _), n in own.items() if b == before)
             lower, others = chance(kind, None, word), sum(b == before for b, _ in own)
         return max(uses - d, 0) / total + min(1, d * others / total) * lower if total else lower
 
-    ratio = lambda before, word: max(0, np.log(chance(1, before, word) / chance(0, before, word)))
-    expected = {(None, w): ratio(None, w) for w in "abcdef"} | {p: ratio(*p) - ratio(None, p[1]) for p in pairs[1]}
-    assert got.keys() == expected.keys()
-    assert all(abs(got[p] - expected[p]) < 1e-9 for p in got)
+    ratio = lambda before, word: np.log(chance(1, before, word) / chance(0, before, word))
+    for word in "abcdef":
+        assert abs(got[None, word] - ratio(None, word)) < 1e-9
+        for before in ["", *"abcdef"]:  # pairs that no text has, too
+            assert abs(got[None, word] + got[before, None] + got.get((before, word), 0) - ratio(before, word)) < 1e-9
+
+
+def test_every_word_counts_for_the_likelihood(spark, monkeypatch):
+    """Sums are the same whether tasks hold all ratios, a few or none."""
+    texts = [(i, " ".join(random.Random(i).choices("abcde" if i % 3 else "bcdef", k=12)), int(i % 3 == 0)) for i in range(80)]
+    docs, found = spark.createDataFrame(texts, "doc_id long, text string, toxic int"), []
+    for frequent in (0, 5, 1000):
+        monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+        model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+        rows = docs.select(F.col("doc_id").alias("key"), "text")
+        found.append({r.key: r.likelihood for r in toxicity._sums(rows, model.ratios, model.known, model.frequent).collect()})
+    assert all(abs(one[key] - found[0][key]) < 1e-6 for one in found for key in found[0])
+    assert np.mean([found[0][i] for i, _, toxic in texts if toxic]) > 0 > np.mean([found[0][i] for i, _, toxic in texts if not toxic])
 
 
 def test_language_does_not_depend_on_neighbouring_texts():
