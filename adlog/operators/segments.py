@@ -3,13 +3,17 @@
 A user's profile is the vector of their tag weights, scaled to length 1. Segments come from k-means: a search on a
 sample of users finds where to start, then passes over all users and all tags move the centres until hardly any user
 changes segment. Centres are a table with one row per tag, so their number of tags has no limit.
+
+Profiles are dealt to tasks by user once, and each pass reads them where they are. Tasks hold the centres of the most
+common tags; only users' rare tags travel to meet theirs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlog.sources.workspace import WorkTables
@@ -20,13 +24,16 @@ SAMPLE_TAGS = 1000
 STARTS = 8
 # Passes end when at most this share of the users changes segment.
 SETTLED = 0.002
+# The centres of so many tags are sent to all tasks (about 130 bytes each).
+COMMON_TAGS = 50_000
+WEIGHTS_PER_TASK = 1_000_000
 
 
 def profiles(weights: DataFrame) -> DataFrame:
     """``(user_key, tag, x)``: each user's weights, scaled so that their squares add up to 1."""
     square = F.col("weight").cast("double") * F.col("weight")
-    lengths = weights.groupBy("user_key").agg(F.sum(square).alias("length"))
-    return weights.join(lengths, "user_key").select("user_key", "tag", F.sqrt(square / F.col("length")).alias("x"))
+    length = F.sum(square).over(Window.partitionBy("user_key"))
+    return weights.select("user_key", "tag", F.sqrt(square / length).alias("x"))
 
 
 def centres_of(users: DataFrame, segments: DataFrame, k: int) -> DataFrame:
@@ -43,8 +50,18 @@ def nearest_segments(users: DataFrame, centres: DataFrame) -> DataFrame:
     squares = centres.agg(*[F.sum(F.get("centre", F.lit(j)) ** 2) for j in range(k)]).first()
     # Distances leave out the profile's own square, which is the same for all centres. Rounding makes equal profiles
     # agree whatever the order of their sums.
-    gap = lambda j: F.round(F.lit(squares[j] or 0.0) - 2 * F.sum(F.col("x") * F.coalesce(F.get("centre", F.lit(j)), F.lit(0.0))), 9)
-    gaps = users.join(centres, "tag", "left").groupBy("user_key").agg(F.array(*[gap(j) for j in range(k)]).alias("gaps"))
+    def products(rows: DataFrame, name: str) -> DataFrame:
+        product = lambda j: F.sum(F.col("x") * F.coalesce(F.get("centre", F.lit(j)), F.lit(0.0)))
+        return rows.groupBy("user_key").agg(F.array(*[product(j) for j in range(k)]).alias(name))
+
+    if centres.count() <= COMMON_TAGS:
+        found = products(users.join(F.broadcast(centres), "tag", "left"), "common").withColumn("rare", F.lit(None).cast("array<double>"))
+    else:
+        common = F.broadcast(centres.orderBy(F.desc(F.aggregate("centre", F.lit(0.0), lambda total, x: total + x)), "tag").limit(COMMON_TAGS))
+        rare = users.join(common, "tag", "left_anti").join(centres, "tag")
+        found = products(users.join(common, "tag", "left"), "common").join(products(rare, "rare"), "user_key", "left")
+    product = lambda j: F.get("common", F.lit(j)) + F.coalesce(F.get("rare", F.lit(j)), F.lit(0.0))
+    gaps = found.select("user_key", F.array(*[F.round(F.lit(squares[j] or 0.0) - 2 * product(j), 9) for j in range(k)]).alias("gaps"))
     return gaps.select("user_key", (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int").alias("segment"))
 
 
@@ -79,6 +96,11 @@ def _search(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"user_key": keys, "segment": best.astype(np.int32)})
 
 
+def by_user(weights: DataFrame, tasks: int) -> DataFrame:
+    """:func:`profiles`, kept on the disks of ``tasks`` tasks, each with whole users."""
+    return profiles(weights.repartition(tasks, "user_key")).persist(StorageLevel.DISK_ONLY)
+
+
 def find_segments(weights: DataFrame, centres_path: str, k: int = 10) -> DataFrame:
     """``(user_key, segment)`` for every user of ``weights``, in at most ``k`` segments numbered from 0.
 
@@ -87,7 +109,9 @@ def find_segments(weights: DataFrame, centres_path: str, k: int = 10) -> DataFra
     """
     spark = weights.sparkSession
     work = WorkTables(spark, "segments")
-    users = work.store(profiles(work.store(weights)))
+    kept = work.store(weights)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-kept.count() // WEIGHTS_PER_TASK))
+    users = by_user(kept, tasks)
     sizes = users.groupBy("user_key").agg(F.count("tag").alias("tags"))
     order = [F.col("tags") > SAMPLE_TAGS, F.xxhash64("user_key"), F.col("user_key")]
     sample = users.join(sizes.orderBy(*order).limit(SAMPLE_USERS), "user_key", "left_semi")
@@ -98,6 +122,7 @@ def find_segments(weights: DataFrame, centres_path: str, k: int = 10) -> DataFra
         now = work.store(nearest_segments(users, centres))
         moved = now.join(segments, ["user_key", "segment"], "left_anti").count()
         segments = now
+    users.unpersist()
     centres.write.mode("errorifexists").parquet(centres_path)
     work.discard()
     return segments

@@ -71,5 +71,22 @@ def test_equal_profiles_share_a_segment(spark, scratch_dir):
     assert len(set(got.values())) == 6
 
 
+def test_rare_tags_count_as_common_ones_do(spark, small_dir, scratch_dir, monkeypatch):
+    weights = user_tags(spark, small_dir)
+    whole = sorted(map(tuple, segments.find_segments(weights, f"{scratch_dir}/whole").collect()))
+    monkeypatch.setattr(segments, "COMMON_TAGS", 20)
+    assert sorted(map(tuple, segments.find_segments(weights, f"{scratch_dir}/split").collect())) == whole
+
+
+def test_passes_leave_profiles_where_they_are(spark):
+    """Only the segments, one row per user, may be dealt anew to find centres."""
+    rows = [(f"u{i % 50}", f"t{i % 7}", 1) for i in range(400)]
+    users = segments.by_user(spark.createDataFrame(rows, SCHEMA), 5)
+    users.count()
+    plan = segments.nearest_segments(users, spark.createDataFrame([("t1", [0.5, 0.1])], "tag string, centre array<double>"))
+    text = plan._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "Exchange hashpartitioning" not in text
+
+
 def test_no_users(spark, scratch_dir):
     assert segments.find_segments(spark.createDataFrame([], SCHEMA), f"{scratch_dir}/none").collect() == []
