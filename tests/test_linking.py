@@ -97,3 +97,10 @@ def test_linked_user_tags_matches_brute_force(spark):
             key = (person[ids[0]], tag)
             want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_group_sizes_are_not_counted_in_vain(spark):
+    links = linked_devices(log_df(spark, [blank_row(imei="a", mac="b"), blank_row(imei="c")]))
+    count = "count(1)"
+    assert count in links._jdf.queryExecution().optimizedPlan().toString()
+    assert count not in links.select("device_id", "person_key")._jdf.queryExecution().optimizedPlan().toString()
