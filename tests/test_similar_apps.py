@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from adlog.operators import similar_apps as operator
 from adlog.operators.similar_apps import similar_apps
 from tests.rows import blank_row, log_df
 
@@ -25,5 +26,15 @@ def test_both_ways_of_counting_match_the_sets(spark):
         assert sorted(got) == sorted(expected)
 
 
+def test_users_meet_blocks_only_if_that_is_less_work(spark, monkeypatch):
+    """120 apps of one user would each meet all 150 blocks; 600 apps are worth meeting two."""
+    multiply, dealt = operator._multiplied_pairs, []
+    monkeypatch.setattr(operator, "_multiplied_pairs", lambda sets, n, size: dealt.append(sets.count()) or multiply(sets, n, size))
+    rows = [blank_row(imei="u", appid=f"a{i}") for i in range(120)] + [blank_row(imei=f"v{i}", appid=f"b{i}") for i in range(30)]
+    assert similar_apps(log_df(spark, rows), block=1).count() == 1200 and sum(dealt) == 0
+    rows = [blank_row(imei="u", appid=f"a{i}") for i in range(600)]
+    assert similar_apps(log_df(spark, rows), block=300).count() == 6000 and sum(dealt) == 1
+
+
 def test_no_rows(spark):
     assert similar_apps(log_df(spark, [])).collect() == []
