@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlog.llm import boosted_trees, language, quality, toxicity
-from adlog.llm.frames import fold
+from adlog.llm.frames import FILTER_BITS, fold
 from adlog.llm.text import word_codes, words
 from adlog.sources.workspace import WorkTables
 
@@ -157,6 +157,38 @@ def test_every_word_counts_for_the_likelihood(spark, monkeypatch):
     assert np.mean([found[0][i] for i, _, toxic in texts if toxic]) > 0 > np.mean([found[0][i] for i, _, toxic in texts if not toxic])
 
 
+def test_scores_do_not_depend_on_parts_and_groups(spark, monkeypatch):
+    """Texts scored in parts get the scores of texts scored at once, copies, null and empty texts included."""
+    texts = [(i, " ".join(random.Random(i).choices("abcde" if i % 3 else "bcdef", k=12)), int(i % 3 == 0)) for i in range(80)]
+    docs = spark.createDataFrame([*texts, *texts[:5], (80, None, 0), (81, "", 0), (None, "a b c", 0)], "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "FREQUENT", 5)
+    model, found = toxicity.fit(docs.select("doc_id", "text"), spark.createDataFrame(texts, docs.schema).select("doc_id", "toxic")), []
+    for parts, groups in ((1, 1), (3, 7)):
+        monkeypatch.setattr(toxicity, "PARTS", parts)
+        monkeypatch.setattr(toxicity, "LEAST_GROUPS", groups)
+        found.append(sorted(((r.doc_id or 0, r.text or "", r.score) for r in toxicity.with_toxicity(docs, model).collect())))
+    assert len(found[0]) == len(found[1]) == 88
+    assert all(one[:2] == other[:2] and abs(one[2] - other[2]) < 1e-9 for one, other in zip(*found, strict=True))
+
+
+def test_texts_send_few_bytes_for_each_code():
+    """What texts send to look their word pairs up must stay small, even if all of them are looked up, and spread over all groups."""
+    draw = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{i}" for i in draw.integers(0, 10**6, 2000)) for _ in range(50)])
+    nothing = toxicity.Frequent(np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32))
+    every = np.full(FILTER_BITS // 8, 255, np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), texts], ["key", "text"])
+    sent = list(toxicity._evidence(every, nothing, 32)([batch]))
+    groups = Counter()
+    for b in sent:
+        if b.column("codes").null_count == 0:
+            groups.update(dict(zip(b.column("group").to_pylist(), map(sum, b.column("sizes").to_pylist()), strict=True)))
+    codes = groups.total()
+    assert codes == 3 * 50 * 2000
+    assert len(groups) == 32 and max(groups.values()) < 1.2 * codes / 32
+    assert sum(b.nbytes for b in sent) < 8 * codes
+
+
 def test_language_does_not_depend_on_neighbouring_texts():
     texts = ["no", "", "x", "le chat", "no", "é"]
     kinds, offsets = language._triples(pa.array(texts))
